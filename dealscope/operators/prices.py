@@ -107,9 +107,10 @@ def price_aggregates(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_stats(prices: DataFrame) -> DataFrame:
+def price_stats(prices: DataFrame, with_sale_rows: bool = False) -> DataFrame:
     """Per game: lows, highs, averages, discounts, counts, first and last sightings and
-    seasonal sale depth; doubles rounded to 4 decimals, half to even."""
+    seasonal sale depth; doubles rounded to 4 decimals, half to even. With
+    ``with_sale_rows`` the count of rows with a cut above 0 is added."""
     agg = price_aggregates(prices)
     return agg.select(
         "game_id",
@@ -122,6 +123,7 @@ def price_stats(prices: DataFrame) -> DataFrame:
         "first_seen", "last_seen",
         round_even(F.col("avg_q4_raw"), 4).alias("avg_cut_q4"),
         round_even(F.col("avg_summer_raw"), 4).alias("avg_cut_summer"),
+        *([F.col("sale_rows").cast("bigint")] if with_sale_rows else []),
     )
 
 
