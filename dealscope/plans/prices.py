@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.functions.expr import DEFAULT_AS_OF
 from dealscope.operators import prices as ops
-from dealscope.sources.tables import Tables, load_price_history, table_path
+from dealscope.sources import tables as stored
+from dealscope.sources.tables import Tables, table_path
 
 AsOf = str | _dt.datetime
 
@@ -17,9 +18,9 @@ def primary_prices(spark: SparkSession, base: str) -> DataFrame:
     return ops.primary_store_prices(Tables(spark, base).price_history)
 
 
-def load_prices(spark: SparkSession, base: str) -> DataFrame:
+def load_price_history(spark: SparkSession, base: str) -> DataFrame:
     """The stored history read with its declared schema and column defaults."""
-    return load_price_history(spark, table_path(base, "price_history"))
+    return stored.load_price_history(spark, table_path(base, "price_history"))
 
 
 def primary_store_prices(spark: SparkSession, base: str) -> DataFrame:

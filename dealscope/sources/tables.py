@@ -22,6 +22,15 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, name)
 
 
+def stream_path(base: str, name: str) -> str:
+    """Location to stream table ``name`` from: its folder, or a one-file glob when the
+    table is a single Parquet file (the file stream source reads folders and globs)."""
+    path = table_path(base, name)
+    if path.endswith(".parquet"):
+        return path[:-1] + "[t]"
+    return path
+
+
 def read_table(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
     """Read files of table ``name`` with its declared schema.
 

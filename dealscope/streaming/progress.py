@@ -1,0 +1,28 @@
+"""Reading a streaming query's committed progress from its checkpoint."""
+
+from __future__ import annotations
+
+import json
+import os
+
+from pyspark.sql import SparkSession
+
+from dealscope.plans.store import _fs_children
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    names = [n for n, _ in _fs_children(spark, os.path.join(checkpoint, "commits")) if n.isdigit()]
+    return max(map(int, names)) if names else None
+
+
+def committed_watermark_ms(spark: SparkSession, checkpoint: str) -> int | None:
+    """Event-time watermark (ms) used by the last committed micro-batch, or None."""
+    batch = last_committed_batch(spark, checkpoint)
+    if batch is None:
+        return None
+    lines = spark.read.text(os.path.join(checkpoint, "offsets", str(batch))).collect()
+    for line in lines:
+        text = line.value.strip()
+        if text.startswith("{") and "batchWatermarkMs" in text:
+            return int(json.loads(text)["batchWatermarkMs"])
+    return None
