@@ -59,11 +59,12 @@ def with_genres(df: DataFrame, title: str, tax: DataFrame, key_cols: list[str],
     """Add ``out``: every matching genre once, in taxonomy order; empty when none."""
     compiled = _inline(tax)
     if compiled is not None:
-        lowered = F.lower(F.col(title))
+        staged = df.withColumn("__lt", F.lower(F.col(title)))
+        lowered = F.col("__lt")
         parts = [F.when(_matches(lowered, kws), F.lit(genre)) for _, genre, kws in compiled]
         arr = F.array_compact(F.array(*parts)) if parts else F.array().cast("array<string>")
-        return df.withColumn(out, F.when(F.col(title).isNull(), F.array().cast("array<string>"))
-                             .otherwise(arr))
+        return staged.withColumn(out, F.when(lowered.isNull(), F.array().cast("array<string>"))
+                                 .otherwise(arr)).drop("__lt")
     matched = _matched_by_join(df, title, tax, key_cols)
     lists = matched.groupBy(*key_cols).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("genre_rank", "genre"))),
@@ -77,11 +78,12 @@ def with_primary_genre(df: DataFrame, title: str, tax: DataFrame, key_cols: list
     """Add ``out``: the matching genre of smallest rank, else ``fallback``."""
     compiled = _inline(tax)
     if compiled is not None:
-        lowered = F.lower(F.col(title))
+        staged = df.withColumn("__lt", F.lower(F.col(title)))
+        lowered = F.col("__lt")
         expr = F.lit(fallback)
         for _, genre, kws in reversed(compiled):
             expr = F.when(_matches(lowered, kws), F.lit(genre)).otherwise(expr)
-        return df.withColumn(out, F.when(F.col(title).isNull(), F.lit(fallback)).otherwise(expr))
+        return staged.withColumn(out, F.when(lowered.isNull(), F.lit(fallback)).otherwise(expr)).drop("__lt")
     matched = _matched_by_join(df, title, tax, key_cols)
     first = matched.groupBy(*key_cols).agg(F.min(F.struct("genre_rank", "genre"))["genre"].alias(out))
     return (df.join(first, on=key_cols, how="left")

@@ -68,18 +68,26 @@ def latest_per(responses: DataFrame, key: str = "request_key") -> DataFrame:
 # Price history
 
 
-def _amount(raw: Column) -> Column:
-    """Amount of ``{"amount": x}`` or a bare number; falsy means 0; otherwise NULL when
-    it is not a number (which skips the entry)."""
-    inner = jmap(raw)["amount"]
+def _amount(raw: Column, inner: Column) -> Column:
+    """Amount of ``{"amount": x}`` (``inner`` is its amount text) or a bare number; falsy
+    means 0; otherwise NULL when it is not a number (which skips the entry)."""
     value = F.when(is_object_text(raw), F.when(falsy(inner), F.lit("0")).otherwise(inner)).otherwise(raw)
     return F.when(falsy(raw), F.lit(0.0)).otherwise(tcast(value, "double"))
 
 
-def _price_entries(body: Column) -> Column:
-    """Raw entry texts: the array body itself, or for an object the first truthy of its
-    list / prices / history values, else its first non-empty array value in key order."""
-    m = jmap(body)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan yields fewer partitions:
+    parsing large bodies is CPU-bound, and one big file would otherwise be parsed by one
+    task. Scans that already have enough partitions are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "response_id")
+    return df
+
+
+def _price_entries(m: Column, body: Column) -> Column:
+    """Raw entry texts: the array body itself, or for an object ``m`` the first truthy of
+    its list / prices / history values, else its first non-empty array value in key order."""
     named = None
     for key in reversed(PRICE_ENTRY_KEYS):
         v = m[key]
@@ -95,45 +103,58 @@ def parse_price_payloads(responses: DataFrame, primary_id: int = PRIMARY_SHOP_ID
     """One typed primary-store price row per valid entry of the price_history feed.
 
     Entries that are not objects, lack a truthy timestamp, have a bad timestamp or
-    amount, or an explicit NULL shop name are skipped; other shops are dropped.
+    amount, or an explicit NULL shop name are skipped; other shops are dropped. Each
+    JSON value is parsed once, in its own projection.
     """
-    rows = feed(responses, "price_history").select(
-        "response_id", F.col("request_key").alias("game_id"), "appid",
-        F.posexplode(_price_entries(F.col("body"))).alias("entry_pos", "entry"))
-    e = jmap(F.col("entry"))
-    rows = rows.select("response_id", "entry_pos", "game_id", "appid", e.alias("e")).filter(
-        F.col("e").isNotNull())
+    bodies = spread(feed(responses, "price_history")).select(
+        "response_id", F.col("request_key").alias("game_id"), "appid", "body",
+        jmap(F.col("body")).alias("m"))
+    rows = bodies.select(
+        "response_id", "game_id", "appid",
+        F.posexplode(_price_entries(F.col("m"), F.col("body"))).alias("entry_pos", "entry"))
+    rows = rows.select("response_id", "entry_pos", "game_id", "appid",
+                       jmap(F.col("entry")).alias("e")).filter(F.col("e").isNotNull())
     deal_raw = F.col("e")["deal"]
-    rows = rows.withColumn("deal", F.when(falsy(deal_raw), F.create_map().cast(TEXT_MAP)).otherwise(jmap(deal_raw)))
+    rows = rows.select("*", F.when(falsy(deal_raw), F.create_map().cast(TEXT_MAP))
+                       .otherwise(jmap(deal_raw)).alias("deal"))
 
     def pick(key: str) -> Column:
         dv = F.col("deal")[key]
         return F.when(~falsy(dv), dv).otherwise(F.col("e")[key])
 
-    ts_raw = F.col("e")["timestamp"]
-    shop_raw = pick("shop")
-    shop = jmap(shop_raw)
+    raw = rows.select(
+        "response_id", "entry_pos", "game_id", "appid", F.col("deal").isNull().alias("bad_deal"),
+        F.col("e")["timestamp"].alias("ts_raw"), pick("shop").alias("shop_raw"),
+        pick("price").alias("price_raw"), pick("regular").alias("regular_raw"),
+        F.when(F.map_contains_key(F.col("deal"), "cut"), F.col("deal")["cut"])
+         .otherwise(F.col("e")["cut"]).alias("cut_raw"))
+    shop_raw = F.col("shop_raw")
     shop_is_obj = ~falsy(shop_raw) & is_object_text(shop_raw)
+    staged = raw.select(
+        "*", shop_is_obj.alias("shop_obj"),
+        F.when(shop_is_obj, jmap(shop_raw)).alias("shop"),
+        F.when(is_object_text(F.col("price_raw")), jmap(F.col("price_raw"))["amount"]).alias("price_inner"),
+        F.when(is_object_text(F.col("regular_raw")), jmap(F.col("regular_raw"))["amount"]).alias("regular_inner"))
+    shop = F.col("shop")
+    shop_id_raw = tcast(shop["id"], "int")
     shop_id = F.when(falsy(shop_raw), F.lit(None).cast("int")).when(
-        shop_is_obj, tcast(shop["id"], "int")).otherwise(F.lit(primary_id))
+        F.col("shop_obj"), shop_id_raw).otherwise(F.lit(primary_id))
     has_name = F.coalesce(F.map_contains_key(shop, "name"), F.lit(False))
-    shop_name = F.when(shop_is_obj & has_name, shop["name"]).when(
-        shop_is_obj, F.lit("Steam")).otherwise(F.lit("Steam"))
-    name_is_null = shop_is_obj & has_name & shop["name"].isNull()
-    other_shop = shop_is_obj & ~(F.coalesce(tcast(shop["id"], "int") == primary_id, F.lit(False))
-                                 | F.coalesce(F.lower(F.coalesce(shop["name"], F.lit(""))).contains(primary_name),
-                                              F.lit(False)))
-    cut_raw = F.when(F.map_contains_key(F.col("deal"), "cut"), F.col("deal")["cut"]).otherwise(
-        F.col("e")["cut"])
+    shop_name = F.when(F.col("shop_obj") & has_name, shop["name"]).otherwise(F.lit("Steam"))
+    name_is_null = F.col("shop_obj") & has_name & shop["name"].isNull()
+    other_shop = F.col("shop_obj") & ~(
+        F.coalesce(shop_id_raw == primary_id, F.lit(False))
+        | F.coalesce(F.lower(F.coalesce(shop["name"], F.lit(""))).contains(primary_name), F.lit(False)))
+    cut_raw = F.col("cut_raw")
     cut = F.when(falsy(cut_raw), F.lit(0)).otherwise(tcast(tcast(cut_raw, "double"), "int"))
-    price = _amount(pick("price"))
-    regular = _amount(pick("regular"))
+    ts_raw = F.col("ts_raw")
     ts = F.when(~falsy(ts_raw), F.try_to_timestamp(ts_raw)).cast("timestamp_ntz")
-    parsed = rows.select(
+    parsed = staged.select(
         "response_id", F.col("entry_pos").cast("int").alias("entry_pos"), "game_id", "appid",
-        ts.alias("ts"), price.alias("price"), regular.alias("regular"), cut.alias("cut_pct"),
+        ts.alias("ts"), _amount(F.col("price_raw"), F.col("price_inner")).alias("price"),
+        _amount(F.col("regular_raw"), F.col("regular_inner")).alias("regular"), cut.alias("cut_pct"),
         shop_id.alias("shop_id"), shop_name.alias("shop_name"),
-        (F.col("deal").isNull() | name_is_null | other_shop).alias("__skip"))
+        (F.col("bad_deal") | name_is_null | other_shop).alias("__skip"))
     kept = parsed.filter(~F.col("__skip") & F.col("ts").isNotNull() & F.col("price").isNotNull()
                          & F.col("regular").isNotNull() & F.col("cut_pct").isNotNull())
     return kept.select(
