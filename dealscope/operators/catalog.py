@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF, ts_literal, whole_days
-from dealscope.operators.prices import latest_price, price_aggregates
+from dealscope.operators.prices import latest_price
 
 
 def listable_games(games: DataFrame) -> DataFrame:
@@ -41,11 +41,9 @@ def _ranked(df: DataFrame, order: list, limit: int) -> DataFrame:
 def top_deals(games: DataFrame, prices: DataFrame, limit: int | None = 24) -> DataFrame:
     """Listable games whose latest row is discounted, deepest cut first, then cheapest,
     then id; with the game's all-time low. ``limit=None`` returns all candidates."""
-    latest = latest_price(prices).filter(F.col("cut_pct") > 0).drop("id")
-    lows = prices.groupBy("game_id").agg(F.min("price_usd").alias("min_price"))
+    latest = latest_price(prices, {"min_price": F.min("price_usd")}).filter(F.col("cut_pct") > 0).drop("id")
     cands = (listable_games(games).select("id", "title", "appid")
              .join(latest.withColumnRenamed("game_id", "id"), on="id", how="inner")
-             .join(lows.withColumnRenamed("game_id", "id"), on="id", how="inner")
              .select("id", "title", "appid", F.col("price_usd").alias("current_price"),
                      F.col("regular_usd").alias("regular_price"),
                      F.col("cut_pct").alias("discount_pct"), F.col("ts").alias("last_seen"),

@@ -68,17 +68,25 @@ def price_history_range(prices: DataFrame, games: DataFrame, since: str | None =
         F.col("n_points").cast("bigint").alias("n_points"))
 
 
-def latest_price(prices: DataFrame) -> DataFrame:
+def latest_row_column() -> Column:
+    """Aggregate: the newest row as a struct (largest ts, then shop id NULL as -1, then id)."""
+    return F.max(F.struct(
+        F.col("ts"), shop_order("shop_id").alias("shop_key"), F.col("id"), F.col("price_usd"),
+        F.col("regular_usd"), F.col("cut_pct"), F.col("shop_id"), F.col("shop_name")))
+
+
+def latest_price(prices: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Each game's newest row: largest ts, then shop id (NULL as -1), then id.
 
     A max over a struct is an aggregate, so it combines map-side and a hot game is
-    reduced to one row per input partition before the shuffle.
+    reduced to one row per input partition before the shuffle. ``extra`` maps names to
+    further aggregates computed in the same pass.
     """
-    latest = prices.groupBy("game_id").agg(F.max(F.struct(
-        F.col("ts"), shop_order("shop_id").alias("shop_key"), F.col("id"), F.col("price_usd"),
-        F.col("regular_usd"), F.col("cut_pct"), F.col("shop_id"), F.col("shop_name"))).alias("r"))
+    extra = extra or {}
+    latest = prices.groupBy("game_id").agg(latest_row_column().alias("r"),
+                                           *[c.alias(n) for n, c in extra.items()])
     return latest.select("game_id", "r.id", "r.ts", "r.price_usd", "r.regular_usd", "r.cut_pct",
-                         "r.shop_id", "r.shop_name")
+                         "r.shop_id", "r.shop_name", *extra)
 
 
 def _sale_mean(cond: Column) -> Column:
@@ -89,10 +97,10 @@ def _sale_mean(cond: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count).otherwise(F.lit(0.0))
 
 
-def price_aggregates(prices: DataFrame) -> DataFrame:
-    """Unrounded per-game statistics in one hash aggregate (shared by several operators)."""
+def price_aggregate_columns() -> list[Column]:
+    """Aggregate expressions of the unrounded per-game statistics."""
     month = F.month("ts")
-    return prices.groupBy("game_id").agg(
+    return [
         F.min("price_usd").alias("min_price_dec"),
         F.max("price_usd").alias("max_price_dec"),
         (F.sum("price_usd").cast("double") / F.count(F.lit(1))).alias("avg_price_raw"),
@@ -104,15 +112,17 @@ def price_aggregates(prices: DataFrame) -> DataFrame:
         F.count(F.when(F.col("cut_pct") > 0, F.lit(1))).alias("sale_rows"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
-    )
+    ]
 
 
-def price_stats(prices: DataFrame, with_sale_rows: bool = False) -> DataFrame:
-    """Per game: lows, highs, averages, discounts, counts, first and last sightings and
-    seasonal sale depth; doubles rounded to 4 decimals, half to even. With
-    ``with_sale_rows`` the count of rows with a cut above 0 is added."""
-    agg = price_aggregates(prices)
-    return agg.select(
+def price_aggregates(prices: DataFrame) -> DataFrame:
+    """Unrounded per-game statistics in one hash aggregate (shared by several operators)."""
+    return prices.groupBy("game_id").agg(*price_aggregate_columns())
+
+
+def rounded_stats(agg: DataFrame, with_sale_rows: bool = False) -> list[Column]:
+    """price_stats' columns from the unrounded aggregate columns."""
+    return [
         "game_id",
         F.col("min_price_dec").cast("double").alias("min_price"),
         F.col("max_price_dec").cast("double").alias("max_price"),
@@ -124,7 +134,15 @@ def price_stats(prices: DataFrame, with_sale_rows: bool = False) -> DataFrame:
         round_even(F.col("avg_q4_raw"), 4).alias("avg_cut_q4"),
         round_even(F.col("avg_summer_raw"), 4).alias("avg_cut_summer"),
         *([F.col("sale_rows").cast("bigint")] if with_sale_rows else []),
-    )
+    ]
+
+
+def price_stats(prices: DataFrame, with_sale_rows: bool = False) -> DataFrame:
+    """Per game: lows, highs, averages, discounts, counts, first and last sightings and
+    seasonal sale depth; doubles rounded to 4 decimals, half to even. With
+    ``with_sale_rows`` the count of rows with a cut above 0 is added."""
+    agg = price_aggregates(prices)
+    return agg.select(*rounded_stats(agg, with_sale_rows))
 
 
 def days_since_low(prices: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.expr import (DEFAULT_AS_OF, round_even, shop_order, ts_literal,
                                       whole_days)
-from dealscope.operators.prices import price_stats, price_trend
+from dealscope.operators.prices import price_aggregate_columns, price_trend, rounded_stats
 
 # The ten features in model-vector order.
 FEATURES = [
@@ -30,23 +30,27 @@ DAYS_CAP = 730        # cap on the two day-count features
 FRESH_LOW_DAYS = 365  # a low set less than a day ago reads as this many days
 
 
-def series_endpoints(prices: DataFrame) -> DataFrame:
+def series_endpoints(prices: DataFrame, with_stats: bool = False) -> DataFrame:
     """Per game, in one aggregate: the latest row (series order), the latest time at the
-    all-time low, and the last sale time."""
+    all-time low, and the last sale time; with ``with_stats`` also the price_stats
+    columns and sale row count, computed in the same pass."""
     micros = F.unix_micros(F.col("ts").cast("timestamp"))
-    agg = prices.groupBy("game_id").agg(
+    stats = price_aggregate_columns() if with_stats else []
+    agg = prices.groupBy("game_id").agg(*stats,
         F.max(F.struct(F.col("ts"), shop_order("shop_id").alias("s"), F.col("id"),
                        F.col("price_usd"), F.coalesce(F.col("cut_pct"), F.lit(0)).alias("cut"))
               ).alias("last"),
         F.min(F.struct(F.col("price_usd"), F.negative(micros).alias("neg_us"))).alias("low"),
         F.max(F.when(F.col("cut_pct") > 0, F.col("ts"))).alias("last_sale_ts"))
-    return agg.select(
-        "game_id", F.col("last.price_usd").alias("last_price"), F.col("last.cut").alias("last_cut"),
-        F.timestamp_micros(F.negative(F.col("low.neg_us"))).cast("timestamp_ntz").alias("low_ts"),
-        "last_sale_ts")
+    ends = [F.col("last.price_usd").alias("last_price"), F.col("last.cut").alias("last_cut"),
+            F.timestamp_micros(F.negative(F.col("low.neg_us"))).cast("timestamp_ntz").alias("low_ts"),
+            "last_sale_ts"]
+    if with_stats:
+        return agg.select(*rounded_stats(agg, with_sale_rows=True), *ends)
+    return agg.select("game_id", *ends)
 
 
-def _features_from(stats: DataFrame, ends: DataFrame, trend: DataFrame,
+def _features_from(stats: DataFrame, ends: DataFrame | None, trend: DataFrame,
                    as_of: str | _dt.datetime) -> DataFrame:
     now = ts_literal(as_of)
     since_low = F.greatest(whole_days(now, F.col("low_ts")), F.lit(0))
@@ -57,7 +61,8 @@ def _features_from(stats: DataFrame, ends: DataFrame, trend: DataFrame,
     last_price = F.col("last_price").cast("double")
     ratio = F.when(F.col("avg_price") == 0, F.lit(1.0)).otherwise(
         round_even(last_price / F.col("avg_price"), 4))
-    joined = stats.join(ends, "game_id").join(trend.select("game_id", "slope"), "game_id", "left")
+    joined = (stats if ends is None else stats.join(ends, "game_id")).join(
+        trend.select("game_id", "slope"), "game_id", "left")
     return joined.select(
         "game_id",
         F.col("last_cut").cast("int").alias("current_discount_pct"),
@@ -76,8 +81,8 @@ def _features_from(stats: DataFrame, ends: DataFrame, trend: DataFrame,
 def price_features(prices: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF,
                    min_rows: int = MIN_ROWS) -> DataFrame:
     """The ten buy-timing features and four context prices per game with enough rows."""
-    stats = price_stats(prices, with_sale_rows=True).filter(F.col("total_records") >= min_rows)
-    return _features_from(stats, series_endpoints(prices), price_trend(prices), as_of)
+    per_game = series_endpoints(prices, with_stats=True).filter(F.col("total_records") >= min_rows)
+    return _features_from(per_game, None, price_trend(prices), as_of)
 
 
 def _first(*pairs: tuple[Column, float]) -> Column:
@@ -149,8 +154,8 @@ def predict_with_cache(games: DataFrame, prices: DataFrame, preds: DataFrame,
     ``game_id, score, signal, reason_code, confidence``.
     """
     catalog = games.select(F.col("id").alias("game_id"), "title", "appid")
-    stats = price_stats(prices).select("game_id", "min_price", "avg_price")
-    ends = series_endpoints(prices).select("game_id", "last_price", "last_cut")
+    context = series_endpoints(prices, with_stats=True).select(
+        "game_id", "last_price", "last_cut", "min_price", "avg_price")
     if scores is None:
         scores = rule_scores(price_features(prices, as_of))
     new = scores.select("game_id", F.col("score").alias("new_score"), F.col("signal").alias("new_signal"),
@@ -167,7 +172,7 @@ def predict_with_cache(games: DataFrame, prices: DataFrame, preds: DataFrame,
             "c_reason", F.lit(None))
     hit = F.coalesce(F.col("hit"), F.lit(False))
     rows = rows.filter(hit | F.col("new_score").isNotNull())
-    rows = rows.join(ends, "game_id", "left").join(stats, "game_id", "left")
+    rows = rows.join(context, "game_id", "left")
     return rows.select(
         "game_id", "title", "appid",
         F.when(hit, F.coalesce(F.col("c_score").cast("double"), F.lit(0.0))).otherwise(F.col("new_score")).alias("score"),
