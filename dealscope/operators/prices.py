@@ -97,6 +97,12 @@ def _sale_mean(cond: Column) -> Column:
     return F.when(count > 0, total.cast("double") / count).otherwise(F.lit(0.0))
 
 
+def mean_and_low() -> dict[str, Column]:
+    """Aggregates of price_stats' min_price and (rounded) avg_price, to add to another pass."""
+    return {"min_price": F.min("price_usd").cast("double"),
+            "avg_price": round_even(F.sum("price_usd").cast("double") / F.count(F.lit(1)), 4)}
+
+
 def price_aggregate_columns() -> list[Column]:
     """Aggregate expressions of the unrounded per-game statistics."""
     month = F.month("ts")
@@ -355,12 +361,12 @@ def classify_deals(prices: DataFrame, low_ratio: float = 1.02, big_cut: int = 75
                    near_ratio: float = 1.10, below_avg_ratio: float = 0.7) -> DataFrame:
     """Current price against the all-time low and average: deal class, gaps and a
     below-average flag. A NULL cut counts as 0."""
-    latest = latest_price(prices).select(
+    per_game = latest_price(prices, mean_and_low()).select(
         "game_id", F.col("price_usd").cast("double").alias("current_price"),
-        F.coalesce(F.col("cut_pct"), F.lit(0)).cast("int").alias("discount_pct"))
-    stats = price_stats(prices).select("game_id", F.col("min_price").alias("all_time_low"), "avg_price")
+        F.coalesce(F.col("cut_pct"), F.lit(0)).cast("int").alias("discount_pct"),
+        F.col("min_price").alias("all_time_low"), "avg_price")
     cur, low, avg = F.col("current_price"), F.col("all_time_low"), F.col("avg_price")
-    return latest.join(stats, on="game_id", how="inner").select(
+    return per_game.select(
         "game_id", "current_price", "discount_pct", "all_time_low", "avg_price",
         F.when(cur <= low * low_ratio, "all_time_low")
          .when(F.col("discount_pct") >= big_cut, "big_deal")

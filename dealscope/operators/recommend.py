@@ -19,7 +19,7 @@ from dealscope.functions.expr import round_even
 from dealscope.functions.genres import taxonomy, with_genres
 from dealscope.functions.series import ordered_positions
 from dealscope.operators.players import LIBRARY_TAXONOMY
-from dealscope.operators.prices import latest_price, price_stats
+from dealscope.operators.prices import latest_price, mean_and_low
 
 AFFINITY_CAP = 2.0
 SCORE_WEIGHT, AFFINITY_WEIGHT, PRICE_WEIGHT = 0.6, 4.5, 10.0
@@ -58,9 +58,9 @@ def recommendation_candidates(players: DataFrame, known: DataFrame, preds: DataF
     paired = slots.join(ranked, "grank", "inner").join(known_apps, ["steam_id", "appid"], "left_anti")
     w = Window.partitionBy("steam_id").orderBy("grank")
     top = paired.withColumn("cand_rank", F.row_number().over(w)).filter(F.col("cand_rank") <= pool)
-    latest = latest_price(prices).select("game_id", F.col("price_usd").alias("cur"), F.col("cut_pct").alias("cut"))
-    stats = price_stats(prices).select("game_id", "min_price", "avg_price")
-    out = top.join(latest, "game_id", "left").join(stats, "game_id", "left")
+    context = latest_price(prices, mean_and_low()).select(
+        "game_id", F.col("price_usd").alias("cur"), F.col("cut_pct").alias("cut"), "min_price", "avg_price")
+    out = top.join(context, "game_id", "left")
     return out.select(
         "steam_id", F.col("cand_rank").cast("int").alias("cand_rank"), "game_id", "title", "appid",
         F.col("score").cast("double").alias("ml_score"), "reason",

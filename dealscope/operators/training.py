@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF, round_even, ts_literal, whole_days
 from dealscope.functions.series import day_bucket, ordered_positions, series_order
-from dealscope.operators.prices import price_stats
 from dealscope.operators.scoring import (DAYS_CAP, FEATURES, FRESH_LOW_DAYS, reason_of,
                                          rule_scores, series_endpoints, signal_of)
 
@@ -100,8 +99,7 @@ def training_set(history: DataFrame, prices: DataFrame,
                 .filter(F.col("all_rows") >= MIN_HISTORY_ROWS).select("game_id"))
     scoped = prices.join(eligible, "game_id", "left_semi")
     prefixes = prefix_aggregates(scoped)
-    stats = price_stats(scoped)
-    low = series_endpoints(scoped).select("game_id", "low_ts")
+    stats = series_endpoints(scoped, with_stats=True).drop("last_price", "last_cut", "last_sale_ts")
     now = ts_literal(as_of)
     since_low = F.greatest(whole_days(now, F.col("low_ts")), F.lit(0))
     days_low = F.least(F.when(since_low == 0, F.lit(FRESH_LOW_DAYS)).otherwise(since_low), F.lit(DAYS_CAP))
@@ -109,7 +107,7 @@ def training_set(history: DataFrame, prices: DataFrame,
         F.least(whole_days(now, F.col("last_sale")), F.lit(DAYS_CAP)))
     last_price = F.col("last_price").cast("double")
     ratio = F.when(F.col("avg_price") == 0, F.lit(1.0)).otherwise(round_even(last_price / F.col("avg_price"), 4))
-    rows = prefixes.join(stats, "game_id").join(low, "game_id")
+    rows = prefixes.join(stats, "game_id")
     return rows.select(
         "game_id", "prefix_len",
         F.col("last_cut").cast("int").alias("current_discount_pct"),
