@@ -76,6 +76,7 @@ def baseline_mae(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF) ->
     """MAE of predicting the training mean for every hold-out sample (the bar a model
     must beat)."""
     samples = training_set(spark, base, as_of).withColumn("__test", training.split_flag())
-    mean = samples.filter(~F.col("__test")).agg(F.avg("label").alias("m"))
-    return (samples.filter(F.col("__test")).join(F.broadcast(mean))
+    mean = samples.filter(~F.col("__test")).agg(F.avg("label").alias("m")).withColumn("__one", F.lit(0))
+    held = samples.filter(F.col("__test")).withColumn("__one", F.lit(0))
+    return (held.join(F.broadcast(mean), "__one", "inner")
             .agg(F.avg(F.abs(F.col("label") - F.col("m"))).alias("mae")))
