@@ -27,6 +27,32 @@ def ts_literal(value: str | _dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value}'")
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since the epoch, with no time-zone conversion."""
+    return F.timestamp_diff("MICROSECOND", ts_literal(EPOCH_NTZ), ts)
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """TIMESTAMP_NTZ at ``micros`` after the epoch."""
+    return F.timestamp_add("MICROSECOND", micros, ts_literal(EPOCH_NTZ))
+
+
+def utc_wall_time(instant: Column) -> Column:
+    """The UTC wall time (TIMESTAMP_NTZ) of an instant, whatever the session time zone."""
+    return ntz_from_micros(F.unix_micros(instant))
+
+
+def parse_utc_timestamp(text: Column) -> Column:
+    """ISO text to its UTC wall time: text with a zone offset (or Z) is converted to UTC;
+    text without one is taken as UTC already. NULL when it does not parse."""
+    zoned = text.rlike(r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)$")
+    return F.when(zoned, utc_wall_time(F.try_to_timestamp(text))).otherwise(
+        text.try_cast("timestamp_ntz"))
+
+
 def is_primary_store(shop_id: str | Column = "shop_id", shop_name: str | Column = "shop_name",
                      primary_id: int = PRIMARY_SHOP_ID, name: str = PRIMARY_SHOP_NAME) -> Column:
     """True when the shop id matches or the lower-cased name contains ``name``.

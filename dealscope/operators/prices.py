@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import (DEFAULT_AS_OF, PRIMARY_SHOP_ID, PRIMARY_SHOP_NAME,
-                                      elapsed_days, is_primary_store, round_even, round_half_up,
-                                      shop_order, ts_literal, whole_days)
+                                      elapsed_days, is_primary_store, ntz_from_micros, ntz_micros,
+                                      round_even, round_half_up, shop_order, ts_literal, whole_days)
 from dealscope.functions.series import day_bucket, ordered_positions, series_order
 
 PRICE_ROW_COLUMNS = ["id", "game_id", "appid", "ts", "price_usd", "regular_usd", "cut_pct",
@@ -156,10 +156,10 @@ def days_since_low(prices: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF)
 
     One pass: the minimum of (price, -time) is the low with its latest time.
     """
-    micros = F.unix_micros(F.col("ts").cast("timestamp"))
+    micros = ntz_micros(F.col("ts"))
     low = prices.groupBy("game_id").agg(
         F.min(F.struct(F.col("price_usd"), F.negative(micros).alias("neg_us"))).alias("low"))
-    low_ts = F.timestamp_micros(F.negative(F.col("low.neg_us"))).cast("timestamp_ntz")
+    low_ts = ntz_from_micros(F.negative(F.col("low.neg_us")))
     return low.select(
         "game_id", F.col("low.price_usd").alias("all_time_low"), low_ts.alias("low_ts"),
         F.greatest(whole_days(ts_literal(as_of), low_ts), F.lit(0)).cast("int").alias("days_since_low"))

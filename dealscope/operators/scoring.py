@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.functions.expr import (DEFAULT_AS_OF, round_even, shop_order, ts_literal,
-                                      whole_days)
+from dealscope.functions.expr import (DEFAULT_AS_OF, ntz_from_micros, ntz_micros, round_even,
+                                      shop_order, ts_literal, whole_days)
 from dealscope.operators.prices import price_aggregate_columns, price_trend, rounded_stats
 
 # The ten features in model-vector order.
@@ -34,7 +34,7 @@ def series_endpoints(prices: DataFrame, with_stats: bool = False) -> DataFrame:
     """Per game, in one aggregate: the latest row (series order), the latest time at the
     all-time low, and the last sale time; with ``with_stats`` also the price_stats
     columns and sale row count, computed in the same pass."""
-    micros = F.unix_micros(F.col("ts").cast("timestamp"))
+    micros = ntz_micros(F.col("ts"))
     stats = price_aggregate_columns() if with_stats else []
     agg = prices.groupBy("game_id").agg(*stats,
         F.max(F.struct(F.col("ts"), shop_order("shop_id").alias("s"), F.col("id"),
@@ -43,7 +43,7 @@ def series_endpoints(prices: DataFrame, with_stats: bool = False) -> DataFrame:
         F.min(F.struct(F.col("price_usd"), F.negative(micros).alias("neg_us"))).alias("low"),
         F.max(F.when(F.col("cut_pct") > 0, F.col("ts"))).alias("last_sale_ts"))
     ends = [F.col("last.price_usd").alias("last_price"), F.col("last.cut").alias("last_cut"),
-            F.timestamp_micros(F.negative(F.col("low.neg_us"))).cast("timestamp_ntz").alias("low_ts"),
+            ntz_from_micros(F.negative(F.col("low.neg_us"))).alias("low_ts"),
             "last_sale_ts"]
     if with_stats:
         return agg.select(*rounded_stats(agg, with_sale_rows=True), *ends)

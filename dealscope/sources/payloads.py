@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.functions.expr import PRIMARY_SHOP_ID, PRIMARY_SHOP_NAME
+from dealscope.functions.expr import (PRIMARY_SHOP_ID, PRIMARY_SHOP_NAME, ntz_from_micros,
+                                      parse_utc_timestamp)
 
 TEXT_MAP = "map<string,string>"
 TEXT_ARRAY = "array<string>"
@@ -148,7 +149,7 @@ def parse_price_payloads(responses: DataFrame, primary_id: int = PRIMARY_SHOP_ID
     cut_raw = F.col("cut_raw")
     cut = F.when(falsy(cut_raw), F.lit(0)).otherwise(tcast(tcast(cut_raw, "double"), "int"))
     ts_raw = F.col("ts_raw")
-    ts = F.when(~falsy(ts_raw), F.try_to_timestamp(ts_raw)).cast("timestamp_ntz")
+    ts = F.when(~falsy(ts_raw), parse_utc_timestamp(ts_raw))
     parsed = staged.select(
         "response_id", F.col("entry_pos").cast("int").alias("entry_pos"), "game_id", "appid",
         ts.alias("ts"), _amount(F.col("price_raw"), F.col("price_inner")).alias("price"),
@@ -264,7 +265,7 @@ def parse_owned_games(responses: DataFrame) -> DataFrame:
     out = rows.select(
         "response_id", F.col("entry_pos").cast("int").alias("entry_pos"), "steam_id",
         appid.alias("appid"), title.alias("game_title"), playtime.alias("playtime_mins"),
-        F.when(played > 0, F.timestamp_seconds(played).cast("timestamp_ntz")).alias("last_played"),
+        F.when(played > 0, ntz_from_micros(played * 1_000_000)).alias("last_played"),
         "fetched_at", g.isNotNull().alias("__obj"))
     return out.filter(F.col("__obj") & F.col("appid").isNotNull() & (F.col("appid") != 0)).drop("__obj")
 

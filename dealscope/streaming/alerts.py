@@ -73,9 +73,15 @@ def cooldown_batch(qualifying: DataFrame, hours: int = COOLDOWN_HOURS,
         "steam_id", "appid", "a.ts", "a.alert_type", "a.current_price", "a.discount_pct")
 
 
-def _cooldown_state_fn(hours: int):
+def _cooldown_state_fn(hours: int, session_tz: str):
     gap_us = hours * 3_600_000_000
 
+    def micros(value) -> int:
+        stamp = pd.Timestamp(value)
+        if stamp.tzinfo is None:  # Arrow hands timestamps over as session-local wall times
+            stamp = stamp.tz_localize(session_tz)
+        return int(stamp.value // 1000)
+
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last, done, buf = None, None, []
         if state.exists:
@@ -83,7 +89,7 @@ def _cooldown_state_fn(hours: int):
             buf = json.loads(raw)
         for pdf in batches:
             for r in pdf.itertuples(index=False):
-                t = int(pd.Timestamp(r.ts).value // 1000)
+                t = micros(r.ts)
                 if done is not None and t <= done:
                     continue  # already decided: a repeat, or later than the watermark delay
                 buf.append([t, r.alert_type, None if pd.isna(r.current_price) else float(r.current_price),
@@ -128,7 +134,7 @@ def alert_stream(spark: SparkSession, source: str, delay: str = "10 days",
     qual = (checks.withColumn("alert_type", check_alert_type()).filter(F.col("alert_type").isNotNull())
             .select(*ALERT_COLUMNS).withWatermark("ts", delay))
     return qual.groupBy("steam_id", "appid").applyInPandasWithState(
-        _cooldown_state_fn(hours), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _cooldown_state_fn(hours, spark.conf.get("spark.sql.session.timeZone")), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_alert_cooldown(spark: SparkSession, source: str, sink: str, checkpoint: str,
