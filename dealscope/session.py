@@ -39,9 +39,9 @@ def build_session(master: str | None = None, app_name: str = "dealscope",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` (shared storage named by the cluster).
-    Only when that setting is absent, as in a local test session, a fresh folder is made
-    and registered as the session's checkpoint folder.
+    On a cluster this is ``spark.checkpoint.dir`` (shared storage named by the cluster),
+    or the checkpoint folder already registered with the SparkContext. Only when neither
+    exists, as in a local test session, a fresh folder is made and registered.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -49,6 +49,9 @@ def work_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
         return path
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered
     key = sc.applicationId
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="dealscope-")
