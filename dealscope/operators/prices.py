@@ -390,3 +390,22 @@ def game_insights(prices: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF)
            .join(deals, "game_id", "left").join(low_band, "game_id", "left"))
     return out.select("game_id", "days_until", "urgency", "best_season",
                       F.col("best_season_discount").cast("int"), "deal_class", "low_band_share")
+
+
+def price_drop_events(prices: DataFrame) -> DataFrame:
+    """Observations whose price fell from the previous observation of the same game (series
+    order), with the size of the drop: the starts of price cuts rather than sale rows.
+
+    The previous row is found by joining series positions on (game_id, index), a
+    ``lag`` that needs no per-game window: the join shuffles on (game_id, index), which
+    spreads a hot game over many tasks.
+    """
+    rows = ordered_positions(prices.select("game_id", "id", "ts", "shop_id", "price_usd"),
+                             ["game_id"], series_order(), day_bucket(), "idx")
+    prev = rows.select("game_id", (F.col("idx") + 1).alias("idx"), F.col("ts").alias("prev_ts"),
+                       F.col("price_usd").alias("prev_price"))
+    pairs = rows.join(prev, ["game_id", "idx"], "inner").filter(F.col("price_usd") < F.col("prev_price"))
+    drop = F.col("prev_price") - F.col("price_usd")
+    return pairs.select(
+        "game_id", "idx", "ts", "prev_ts", "prev_price", "price_usd", drop.alias("drop_usd"),
+        round_even(drop.cast("double") / F.col("prev_price").cast("double") * 100, 2).alias("drop_pct"))

@@ -95,3 +95,7 @@ def classify_deals(spark: SparkSession, base: str) -> DataFrame:
 
 def game_insights(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     return ops.game_insights(primary_prices(spark, base), as_of)
+
+
+def price_drop_events(spark: SparkSession, base: str) -> DataFrame:
+    return ops.price_drop_events(primary_prices(spark, base))
