@@ -409,3 +409,14 @@ def price_drop_events(prices: DataFrame) -> DataFrame:
     return pairs.select(
         "game_id", "idx", "ts", "prev_ts", "prev_price", "price_usd", drop.alias("drop_usd"),
         round_even(drop.cast("double") / F.col("prev_price").cast("double") * 100, 2).alias("drop_pct"))
+
+
+def shop_price_spread(history: DataFrame) -> DataFrame:
+    """Per game and calendar day over all shops: the cheapest and dearest observed price,
+    their spread, and how many distinct shops were seen (NULL shop ids read as -1) -- how
+    much buying at the right store would have saved that day."""
+    return (history.groupBy("game_id", F.to_date("ts").alias("day"))
+            .agg(F.min("price_usd").alias("min_price"), F.max("price_usd").alias("max_price"),
+                 F.count_distinct(shop_order("shop_id")).alias("shops"),
+                 F.count(F.lit(1)).alias("observations"))
+            .withColumn("spread", F.col("max_price") - F.col("min_price")))

@@ -99,3 +99,7 @@ def game_insights(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF) -
 
 def price_drop_events(spark: SparkSession, base: str) -> DataFrame:
     return ops.price_drop_events(primary_prices(spark, base))
+
+
+def shop_price_spread(spark: SparkSession, base: str) -> DataFrame:
+    return ops.shop_price_spread(Tables(spark, base).price_history)
