@@ -93,7 +93,7 @@ def round_even(x: Column, decimals: int) -> Column:
 
 
 def round_half_up(x: Column) -> Column:
-    """Round to a whole number, halves up (JavaScript's Math.round)."""
+    """Round to a whole number, halves up."""
     return F.floor(x + F.lit(0.5))
 
 
