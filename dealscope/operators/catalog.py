@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF, ts_literal, whole_days
-from dealscope.operators.prices import latest_price
+from dealscope.operators.prices import (days_since_low, latest_price, price_stats,
+                                        seasonal_patterns)
 
 
 def listable_games(games: DataFrame) -> DataFrame:
@@ -196,3 +197,38 @@ def audit_catalog(games: DataFrame, history: DataFrame, shops: int = 20, sample:
     for p in parts[1:]:
         out = out.join(p, on="__k", how="inner")
     return out.drop("__k")
+
+
+def game_detail(games: DataFrame, prices: DataFrame,
+                as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One nested record per catalog game for its detail page: identity, price statistics
+    and days since the low (NULL without prices), and the seasonal sale pattern as an
+    array ordered by month (empty without sales). The per-game parts are aggregated
+    before they are joined to the catalog."""
+    stats = price_stats(prices)
+    low = days_since_low(prices, as_of).select("game_id", "days_since_low")
+    seasonal = (seasonal_patterns(prices).groupBy("game_id")
+                .agg(F.array_sort(F.collect_list(F.struct("month", "avg_discount", "sample_size",
+                                                          "min_price"))).alias("seasonal")))
+    stat_cols = [c for c in stats.columns if c != "game_id"]
+    per_game = (stats.select("game_id", F.struct(*stat_cols).alias("stats"))
+                .join(low, "game_id", "left").join(seasonal, "game_id", "left"))
+    empty = F.array().cast("array<struct<month:int,avg_discount:double,sample_size:bigint,"
+                           "min_price:decimal(10,2)>>")
+    return (games.select(F.col("id").alias("game_id"), "title", "slug", "appid")
+            .join(per_game, "game_id", "left")
+            .select("game_id", "title", "slug", "appid", "stats", "days_since_low",
+                    F.coalesce(F.col("seasonal"), empty).alias("seasonal")))
+
+
+def ingest_summary(statuses: DataFrame) -> DataFrame:
+    """Roll up a sync run's per-appid statuses ``(rank, appid, status, rows_inserted)``:
+    games synced, rows inserted, errors (not found or no history) and the synced appids
+    in list order. The run's list is bounded by its target length."""
+    ok = F.col("status") == "ok"
+    return statuses.agg(
+        F.count(F.when(ok, F.lit(1))).cast("bigint").alias("games_synced"),
+        F.coalesce(F.sum("rows_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted"),
+        F.count(F.when(~ok, F.lit(1))).cast("bigint").alias("errors"),
+        F.transform(F.array_sort(F.collect_list(F.when(ok, F.struct("rank", "appid")))),
+                    lambda s: s["appid"]).alias("synced_appids"))

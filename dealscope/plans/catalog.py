@@ -65,3 +65,7 @@ def overview_stats(spark: SparkSession, base: str) -> DataFrame:
 def audit_catalog(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ops.audit_catalog(t.game_catalog, t.price_history)
+
+
+def game_detail(spark: SparkSession, base: str, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return ops.game_detail(Tables(spark, base).game_catalog, primary_prices(spark, base), as_of)

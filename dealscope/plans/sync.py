@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF
 from dealscope.operators import merges, scoring
-from dealscope.operators.catalog import catalog_listing, orphan_games
+from dealscope.operators.catalog import catalog_listing, ingest_summary, orphan_games
 from dealscope.operators.prices import primary_store_prices
 from dealscope.plans.store import TableStore
 from dealscope.sources import payloads as parse
@@ -164,14 +164,7 @@ def sync_top_games(spark: SparkSession, base: str, target: int = 100, as_of: AsO
     responses = Tables(spark, base).landed_responses
     ranked = parse.merge_ranked_lists(responses, target)
     per = _sync_appids(store, responses, ranked.select("appid"), as_of)
-    per = per.join(ranked.select("appid", "rank"), "appid", "inner")
-    ok = F.col("status") == "ok"
-    return per.agg(
-        F.count(F.when(ok, F.lit(1))).cast("bigint").alias("games_synced"),
-        F.coalesce(F.sum("rows_inserted"), F.lit(0)).cast("bigint").alias("rows_inserted"),
-        F.count(F.when(~ok, F.lit(1))).cast("bigint").alias("errors"),
-        F.transform(F.array_sort(F.collect_list(F.when(ok, F.struct("rank", "appid")))),
-                    lambda s: s["appid"]).alias("synced_appids"))
+    return ingest_summary(per.join(ranked.select("appid", "rank"), "appid", "inner"))
 
 
 def sync_games_by_id(spark: SparkSession, base: str, ids: DataFrame | None = None,

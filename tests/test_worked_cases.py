@@ -125,3 +125,24 @@ def test_listable_and_top_deals_tie_order(spark):
     rows = [("a", "2024-01-01", 5, 50, 61, "Steam"), ("e", "2024-01-01", 5, 50, 61, "Steam")]
     top = catalog.top_deals(games, _prices(spark, rows)).collect()
     assert [(r.rank, r.id) for r in top] == [(1, "a"), (2, "e")]
+
+
+def test_game_detail_nests_the_flat_results(spark, sf001):
+    from dealscope.plans import catalog as catalog_jobs
+    from dealscope.plans import prices as price_jobs
+    detail = {r.game_id: r for r in catalog_jobs.game_detail(spark, sf001).collect()}
+    stats = {r.game_id: r for r in price_jobs.price_stats(spark, sf001).collect()}
+    lows = {r.game_id: r.days_since_low for r in price_jobs.days_since_low(spark, sf001).collect()}
+    months = {}
+    for r in price_jobs.seasonal_patterns(spark, sf001).collect():
+        months.setdefault(r.game_id, []).append((r.month, r.avg_discount, r.sample_size, r.min_price))
+    catalog_ids = {r.id for r in catalog.listable_games(
+        spark.read.parquet(sf001 + "/game_catalog.parquet")).collect()}
+    assert catalog_ids <= set(detail)
+    for gid, row in detail.items():
+        if gid in stats:
+            assert tuple(row.stats) == tuple(stats[gid])[1:]
+            assert row.days_since_low == lows[gid]
+        else:
+            assert row.stats is None and row.days_since_low is None
+        assert [tuple(m) for m in row.seasonal] == sorted(months.get(gid, []))
