@@ -22,7 +22,9 @@ from dealscope.sources.schemas import TABLES
 from dealscope.sources.tables import read_table, table_path
 
 
-def _fs_children(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
+def list_children(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
+    """(name, finished) of each entry under ``root`` on any Hadoop file system; finished
+    means a folder holding Spark's ``_SUCCESS`` marker. Empty when ``root`` is absent."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +47,7 @@ class TableStore:
         self.root = root or os.path.join(work_dir(spark), "store", uuid.uuid4().hex)
 
     def _folders(self, name: str) -> list[str]:
-        names = sorted(n for n, done in _fs_children(self.spark, os.path.join(self.root, name)) if done)
+        names = sorted(n for n, done in list_children(self.spark, os.path.join(self.root, name)) if done)
         return names
 
     def paths(self, name: str) -> list[str]:

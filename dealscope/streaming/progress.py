@@ -7,11 +7,11 @@ import os
 
 from pyspark.sql import SparkSession
 
-from dealscope.plans.store import _fs_children
+from dealscope.plans.store import list_children
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    names = [n for n, _ in _fs_children(spark, os.path.join(checkpoint, "commits")) if n.isdigit()]
+    names = [n for n, _ in list_children(spark, os.path.join(checkpoint, "commits")) if n.isdigit()]
     return max(map(int, names)) if names else None
 
 
