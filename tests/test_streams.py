@@ -95,3 +95,30 @@ def test_cooldown_batch_matches_python_fold(spark, sf001):
                 expected.append((pair, r.ts))
     got = [((r.steam_id, r.appid), r.ts) for r in alerts.cooldown_batch(alerts.qualifying_checks(checks)).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_cooldown_stream_in_arrival_order_with_late_rows(spark, sf001):
+    work = tempfile.mkdtemp(prefix="alerts-late-")
+    checks = Tables(spark, sf001).wishlist_checks
+    arrival = checks.withColumn("__arrival", F.monotonically_increasing_id())
+    staged = os.path.join(work, "staged")
+    ranked = arrival.withColumn("__part", F.ntile(4).over(Window.orderBy("__arrival")))
+    for i in range(1, 5):
+        ranked.filter(F.col("__part") == i).drop("__part", "__arrival").coalesce(1).write.parquet(
+            os.path.join(staged, f"part-{i:03d}"))
+    late = checks.withColumn("__arrival", F.monotonically_increasing_id()).withColumn(
+        "__prev", F.max("ts").over(Window.orderBy("__arrival").rowsBetween(Window.unboundedPreceding, -1)))
+    assert late.filter(F.col("ts") < F.col("__prev")).count() > 0
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+    for i in (1, 2):
+        os.rename(os.path.join(staged, f"part-{i:03d}"), os.path.join(incoming, f"part-{i:03d}"))
+    alerts.run_alert_cooldown(spark, incoming + "/*", sink, checkpoint, max_files=1).collect()
+    for i in (3, 4):
+        os.rename(os.path.join(staged, f"part-{i:03d}"), os.path.join(incoming, f"part-{i:03d}"))
+    streamed = alerts.run_alert_cooldown(spark, incoming + "/*", sink, checkpoint, max_files=1)
+    batch = alerts.cooldown_batch(alerts.qualifying_checks(checks))
+    got = sorted((tuple(r) for r in streamed.collect()), key=_key)
+    want = sorted((tuple(r) for r in batch.collect()), key=_key)
+    assert got == want and len(want) > 0
