@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm import (
+    classifier,
     decontamination,
     exact_dedup,
+    extraction,
     near_dedup,
     packing,
     personal_data,
+    quality,
     sharding,
+    toxicity,
 )
 
 #: The file in the folder ``$TOKENIZER_DIR`` that ``pack_documents`` uses.
@@ -73,3 +77,39 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.assign_shards(_table(spark, folder, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: Documents whose id falls into this fold of three are held out from training classifiers.
+HELD_OUT_FOLD, FOLDS = 1, 3
+
+
+def _training_labels(labels: DataFrame) -> DataFrame:
+    return labels.filter(classifier.fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, by a classifier trained on two thirds of the labels."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(documents, _training_labels(_table(spark, folder, "labels")))
+    # Only the id goes with the text, and it takes no part in the score.
+    return toxicity.score(documents, model).select(
+        "doc_id", (classifier.fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extraction.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by its text, its source and its language's part of the source."""
+    documents = _table(spark, folder, "documents")
+    model = quality.train(documents, _training_labels(_table(spark, folder, "labels")))
+    found = quality.score(documents, model, F.col("source"), F.col("lang"))
+    return found.select(
+        "doc_id", (classifier.fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"),
+        "score", (F.col("score") >= quality.GOOD_SCORE).cast("int").alias("predicted"),
+        "text_score", "site_rate")
