@@ -12,6 +12,7 @@ from dealscope.llm import (
     decontamination,
     exact_dedup,
     extraction,
+    language_model,
     near_dedup,
     packing,
     personal_data,
@@ -113,3 +114,12 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (classifier.fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"),
         "score", (F.col("score") >= quality.GOOD_SCORE).cast("int").alias("predicted"),
         "text_score", "site_rate")
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each text by a language model of six sevenths of the documents."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = classifier.fold(F.col("doc_id"), 7) == 2
+    return language_model.score(documents, documents.filter(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
