@@ -15,9 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from dealscope.llm.words import ALPHANUMERIC, slices, split
+from dealscope.llm.words import ALPHANUMERIC, slices, split, with_fields
 
 WINDOW_WORDS = 10
 #: Benchmark words searched in one pass over a batch of documents; larger sets take more passes.
@@ -155,7 +154,5 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                     pa.array([sorted(i) for i in items], pa.list_(pa.string()))],
                 [*columns, "n_words", "n_hit", "items"])
 
-    schema = StructType([*rows.schema, StructField("n_words", LongType()),
-                         StructField("n_hit", LongType()),
-                         StructField("items", ArrayType(StringType()))])
-    return rows.mapInArrow(search, schema)
+    return rows.mapInArrow(search, with_fields(
+        rows.schema, "n_words long, n_hit long, items array<string>"))

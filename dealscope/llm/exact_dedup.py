@@ -11,7 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from dealscope.llm.words import with_fields
 from dealscope.session import work_dir
 
 #: Digests in one shard of the index, and documents looked up by one task, on average.
@@ -130,10 +132,11 @@ def look_up(digests: DataFrame, history: DataFrame) -> DataFrame:
             **{c: index[f"stored_{c}"].take(found) for c in ("keep_id", "keep_row", "group_size")},
         })
 
-    doc_type = digests.schema["doc_id"].dataType.simpleString()
+    doc_id = digests.schema["doc_id"]
+    result = with_fields(doc_id, "row long, digest binary, known boolean, keep_row long, "
+                                 "group_size long").add(StructField("keep_id", doc_id.dataType))
     return (rows.groupBy("shard", "block").cogroup(index.groupBy("index_shard", "index_block"))
-            .applyInArrow(resolve, f"row long, doc_id {doc_type}, digest binary, known boolean, "
-                                   f"keep_id {doc_type}, keep_row long, group_size long"))
+            .applyInArrow(resolve, result))
 
 
 def resolve_copies(documents: DataFrame, history: DataFrame | None = None) -> DataFrame:

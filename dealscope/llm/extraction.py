@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dealscope.llm.words import slices
+from dealscope.llm.words import slices, with_fields
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>?""",
@@ -206,5 +206,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([rows[c] for c in rest] + [pa.array(texts, pa.string())],
                                   [*rest, "text"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*rest).schema)
-    return pages.select(*rest, "html").mapInArrow(extract, f"{fields + ', ' if rest else ''}text string")
+    return pages.select(*rest, "html").mapInArrow(
+        extract, with_fields(pages.select(rest).schema, "text string"))

@@ -84,14 +84,15 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 HELD_OUT_FOLD, FOLDS = 1, 3
 
 
-def _training_labels(labels: DataFrame) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels that classifiers may learn from."""
     return labels.filter(classifier.fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, by a classifier trained on two thirds of the labels."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    model = toxicity.train(documents, _training_labels(_table(spark, folder, "labels")))
+    model = toxicity.train(documents, training_labels(_table(spark, folder, "labels")))
     # Only the id goes with the text, and it takes no part in the score.
     return toxicity.score(documents, model).select(
         "doc_id", (classifier.fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"),
@@ -108,7 +109,7 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document by its text, its source and its language's part of the source."""
     documents = _table(spark, folder, "documents")
-    model = quality.train(documents, _training_labels(_table(spark, folder, "labels")))
+    model = quality.train(documents, training_labels(_table(spark, folder, "labels")))
     found = quality.score(documents, model, F.col("source"), F.col("lang"))
     return found.select(
         "doc_id", (classifier.fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).alias("held_out"),

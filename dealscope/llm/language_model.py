@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from dealscope.llm.words import LOWER, owners, slices, split
+from dealscope.llm.words import LOWER, owners, slices, split, with_fields
 from dealscope.session import work_dir
 
 #: Classes in all, and those of them for words with the same ending.
@@ -281,8 +282,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     lexicon = Lexicon.of(counts)
     model = train(training, lexicon)
     shared = spark.sparkContext.broadcast((lexicon, model))
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-    names = ["row", "doc_id", "word", "n", "n_tokens", "n_known", "base", "score"]
+    names = ["doc_id", "row", "word", "n", "n_tokens", "n_known", "base", "score"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, model = shared.value
@@ -304,7 +304,7 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
             ids = row + np.arange(count)
             # The text itself stands under a name that no word has.
             yield pa.record_batch([
-                pa.array(ids), rows["doc_id"], pa.array([f" {i}" for i in ids.tolist()]),
+                rows["doc_id"], pa.array(ids), pa.array([f" {i}" for i in ids.tolist()]),
                 pa.array(np.zeros(count, np.int64)), pa.array(np.diff(bounds)),
                 total((known > 0)[tokens]).cast(pa.int64()), total(by_count[tokens]),
                 total(chance + within[tokens])], names)
@@ -312,14 +312,14 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
             pairs, n = np.unique(text[rare] * len(words) + tokens[rare], return_counts=True)
             empty = pa.nulls(len(pairs), pa.int64())
             yield pa.record_batch([
-                pa.array(row + pairs // len(words)), pa.nulls(len(pairs), rows["doc_id"].type),
+                pa.nulls(len(pairs), rows["doc_id"].type), pa.array(row + pairs // len(words)),
                 words.take(pa.array(pairs % len(words))).cast(pa.string()), pa.array(n), empty, empty,
                 empty.cast(pa.float64()), empty.cast(pa.float64())], names)
             row += count
 
-    parts = documents.select("doc_id", "text").mapInArrow(
-        compute, f"row long, doc_id {doc_type}, word string, n long, n_tokens long, n_known long, "
-                 "base double, score double")
+    parts = documents.select("doc_id", "text").mapInArrow(compute, with_fields(
+        StructField("doc_id", documents.schema["doc_id"].dataType),
+        "row long, word string, n long, n_tokens long, n_known long, base double, score double"))
     known = F.coalesce("count", F.lit(0))
     rare = F.sum(F.col("n") * F.log10(known + 1))
     return (parts.join(counts, "word", "left").groupBy("row").agg(

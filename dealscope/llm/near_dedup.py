@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dealscope.llm.components import connect
-from dealscope.llm.words import LOWER, slices, split
+from dealscope.llm.words import LOWER, slices, split, with_fields
 from dealscope.session import work_dir
 
 SHINGLE_WORDS = 3
@@ -64,15 +64,13 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     shingle. A bit is set if it is set in more than half of the shingles' hashes. Texts
     without words, null ones too, have fingerprint zero.
     """
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             found = _fingerprints(rows["text"], shingle_words).view(np.int64)
             yield pa.record_batch({"doc_id": rows["doc_id"], "fingerprint": pa.array(found)})
 
     return documents.select("doc_id", "text").mapInArrow(
-        compute, f"doc_id {doc_type}, fingerprint long")
+        compute, with_fields(documents.schema["doc_id"], "fingerprint long"))
 
 
 def _parts(mask: int, count: int) -> list[int]:

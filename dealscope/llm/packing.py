@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.llm.words import LOWER, slices, translated
+from dealscope.llm.words import LOWER, slices, translated, with_fields
 from dealscope.session import work_dir
 
 SEQUENCE_TOKENS = 4096
@@ -125,8 +125,6 @@ def token_pieces(documents: DataFrame, tokenizer_path: str,
     each row gives one piece at least. Repeated rows and null ids are kept as they are.
     Returns ``doc_id, piece, start, length, ids``: ids as little-endian 32-bit integers.
     """
-    doc_type = documents.schema["doc_id"].dataType.simpleString()
-
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _ENCODERS:
             _ENCODERS[tokenizer_path] = WordEncoder(tokenizer_path)
@@ -149,8 +147,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str,
                 "ids": pa.array([data[a:a + n].tobytes() for a, n in zip(at, size)], pa.binary()),
             })
 
-    schema = f"doc_id {doc_type}, piece int, start long, length long, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(pieces, schema)
+    return documents.select("doc_id", "text").mapInArrow(pieces, with_fields(
+        documents.schema["doc_id"], "piece int, start long, length long, ids binary"))
 
 
 class OpenSequences:
@@ -219,9 +217,8 @@ def place_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS,
                    pa.array([o for _, o in placed], pa.int64())],
                 [*columns, "sequence_id", "offset"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (pieces.repartition(max(1, round(total / task_tokens)))
-            .mapInArrow(pack, f"{fields}, sequence_id long, offset long"))
+            .mapInArrow(pack, with_fields(pieces.schema, "sequence_id long, offset long")))
 
 
 def assemble(placed: DataFrame) -> DataFrame:

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.classifier import fit, labelled, logistic
-from dealscope.llm.words import ALPHANUMERIC, LOWER, owners, slices, split, translated
+from dealscope.llm.words import (
+    ALPHANUMERIC,
+    LOWER,
+    owners,
+    slices,
+    split,
+    translated,
+    with_fields,
+)
 from dealscope.session import work_dir
 
 #: Labelled documents that the document classifier is trained on at most.
@@ -146,9 +154,8 @@ def score(documents: DataFrame, model: ShapeModel, host: Column, section: Column
             yield pa.record_batch([batch[c] for c in names] + [pa.array(np.clip(chance, 1e-6, 1 - 1e-6))],
                                   [*names, "text_score"])
 
-    doc_type = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(compute, f"doc_id {doc_type}, host string, section string, "
-                                      "text_score double").checkpoint()
+    scored = rows.mapInArrow(compute, with_fields(
+        rows.select(names).schema, "text_score double")).checkpoint()
     corpus = scored.agg(F.avg("text_score")).first()[0] or 0.5
     sections = scored.groupBy("host", "section").agg(
         F.count("*").alias("documents"), F.sum("text_score").alias("good")).checkpoint()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscope.llm.words import with_fields
 from dealscope.session import work_dir
 
 
@@ -53,9 +54,8 @@ def assign_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
                                       + [pa.array(shard), pa.array(row)],
                                       ["doc_id", "size", "text_crc32", "shard", "row"])
 
-    doc_type = sized.schema["doc_id"].dataType.simpleString()
-    placed = sized.mapInArrow(
-        place, f"doc_id {doc_type}, size long, text_crc32 long, shard int, row long")
+    placed = sized.mapInArrow(place, with_fields(
+        sized.schema["doc_id"], "size long, text_crc32 long, shard int, row long"))
     first = placed.groupBy("shard").agg(F.min("row").alias("first"))  # one row per shard
     return (placed.join(F.broadcast(first), "shard")
             .select("doc_id", "size", "text_crc32", "shard",

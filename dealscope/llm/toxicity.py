@@ -14,11 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dealscope.llm import classifier
 from dealscope.llm.classifier import FEATURES, Texts, labelled, logistic
-from dealscope.llm.words import slices
+from dealscope.llm.words import slices, with_fields
 
 #: Labelled documents that the classifier is trained on at most.
 TRAINING_DOCUMENTS = 12_000
@@ -130,5 +129,4 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                                   + [pa.array(shared.value.scores(batch["text"]))],
                                   [*columns, "toxicity"])
 
-    schema = StructType([*rows.schema, StructField("toxicity", DoubleType())])
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(compute, with_fields(rows.schema, "toxicity double"))

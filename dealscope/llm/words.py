@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -64,3 +65,9 @@ def split(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each word, the index of its text."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def with_fields(own: StructField | StructType, others: str) -> StructType:
+    """The schema of a column or table as it is, followed by the columns of a DDL string."""
+    kept = own if isinstance(own, StructType) else [own]
+    return StructType([*kept, *DataType.fromDDL(others)])
