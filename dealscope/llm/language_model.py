@@ -35,8 +35,8 @@ NOISE = 128
 #: Different combinations of context and word in one training step.
 STEP = 2048
 RATE = 0.05
-#: Documents from which one task learns the model that all tasks start from.
-FIRST_DOCUMENTS = 3000
+#: Documents from which the driver learns the model that all tasks start from.
+FIRST_DOCUMENTS = 2000
 #: The end of a text counts as a token; no word is empty.
 END = ""
 #: Text that is counted or trained on at once: repeated words and contexts count only once.
@@ -199,6 +199,16 @@ class Trainer:
             self._step(chosen % CLASSES, chosen // CLASSES ** 2, chosen // CLASSES % CLASSES,
                        weight[order[at:at + STEP]].astype(np.float32))
 
+    def read(self, texts: pa.Array, lexicon: Lexicon) -> int:
+        """Learn from some texts and return the number of their tokens."""
+        words, tokens, bounds = _distinct(texts)
+        classes = lexicon.classes(words, lexicon.places(words))[tokens]
+        self.learn(classes, *_contexts(classes, bounds))
+        return len(tokens)
+
+    def model(self) -> LogBilinear:
+        return LogBilinear(*self.values)
+
     def _step(self, classes, last, before, weight) -> None:
         word, by_last, by_before, bias = self.values
         noise = np.searchsorted(self.cumulated, self.draw.random(NOISE)).clip(0, CLASSES - 1)
@@ -224,47 +234,40 @@ def _sum_rows(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(cells, values.ravel(), CLASSES * DIMENSIONS).reshape(CLASSES, DIMENSIONS)
 
 
-def _learned(documents: DataFrame, lexicon: Lexicon, model: LogBilinear,
-             passes: int = 1) -> LogBilinear:
-    """The mean of the models that the tasks make of ``model``, weighted by their tokens."""
-    shared = documents.sparkSession.sparkContext.broadcast((lexicon, model))
+def train(documents: DataFrame, lexicon: Lexicon) -> LogBilinear:
+    """Train on all ``documents``: each task on its share, then the mean of their models.
+
+    The mean is weighted by the tasks' tokens. It is of use only if the tasks start from the
+    same trained model; the driver learns that first, from ``FIRST_DOCUMENTS`` documents.
+    Without any documents the model predicts each class by its share.
+    """
+    class_counts = lexicon.class_counts()
+    trainer = Trainer(LogBilinear.start(class_counts), class_counts)
+    texts = pa.array([r["text"] for r in documents.select("text").take(FIRST_DOCUMENTS)], pa.string())
+    if not len(texts):
+        return trainer.model()
+    for _ in range(2):
+        trainer.read(texts, lexicon)
+    shared = documents.sparkSession.sparkContext.broadcast((lexicon, trainer.model()))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, model = shared.value
         trainer, seen = Trainer(model, lexicon.class_counts()), 0
         for rows in slices(batches, limit=_SLICE_BYTES):
-            words, tokens, bounds = _distinct(rows["text"])
-            classes = lexicon.classes(words, lexicon.places(words))[tokens]
-            for _ in range(passes):
-                trainer.learn(classes, *_contexts(classes, bounds))
-            seen += len(tokens)
+            seen += trainer.read(rows["text"], lexicon)
         if seen:
-            values = LogBilinear(*trainer.values).flat().astype(float)
+            values = trainer.model().flat().astype(float)
             yield pa.record_batch({"place": pa.array(np.arange(len(values), dtype=np.int32)),
                                    "value": pa.array(values * seen),
                                    "seen": pa.array(np.full(len(values), float(seen)))})
 
     found = (documents.select("text").mapInArrow(learn, "place int, value double, seen double")
              .groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow())
-    if not found.num_rows:
-        return model
     values = np.empty(found.num_rows)
     values[found["place"].to_numpy()] = found["value"].to_numpy()
     return LogBilinear.from_flat(values)
 
 
-def train(documents: DataFrame, lexicon: Lexicon) -> LogBilinear:
-    """Train on all ``documents``: each task on its share, then the mean of their models.
-
-    Such a mean is of use only if the tasks start from the same trained model. One task
-    learns that first, from ``FIRST_DOCUMENTS`` documents. Without any documents the model
-    predicts each class by its share.
-    """
-    first = _learned(documents.limit(FIRST_DOCUMENTS), lexicon,
-                     LogBilinear.start(lexicon.class_counts()), passes=2)
-    return _learned(documents, lexicon, first)
-
-
 def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts in ``documents`` by a model of those in ``training``.
 
