@@ -95,7 +95,7 @@ def select_features(rows: np.ndarray, features: np.ndarray, label: np.ndarray, s
     """Features whose rate of label 1 is ``least`` standard errors from that of all rows."""
     rate = label.mean()
     seen = np.bincount(features, minlength=size)
-    ones = np.bincount(features, label[rows], minlength=size)
+    ones = np.bincount(features[(label == 1)[rows]], minlength=size)
     error = np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
     return np.flatnonzero((seen >= 3) & (np.abs(ones - seen * rate) > least * error))
 

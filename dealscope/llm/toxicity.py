@@ -83,14 +83,13 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     chosen = classifier.select_features(rows, features, target, FEATURES, LEAST_EVIDENCE)
     swapped = [(i, t) for i, t in enumerate(table["twin"].to_pylist()) if t is not None]
     twin_rows, twin_features = _matrix([t for _, t in swapped])
-    rows = np.concatenate([rows, twin_rows + len(target)])
-    features = np.concatenate([features, twin_features])
     column = np.full(FEATURES, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
-    used = column[features] >= 0
+    used, twin_used = column[features] >= 0, column[twin_features] >= 0
+    rows = np.concatenate([rows[used], twin_rows[twin_used] + len(target)])
+    columns = column[np.concatenate([features[used], twin_features[twin_used]])]
     pairs = (np.array([i for i, _ in swapped], np.int64), len(target) + np.arange(len(swapped)))
-    fitted, intercept = classifier.fit(rows[used], column[features[used]], target, len(chosen),
-                                       pairs, twin_penalty)
+    fitted, intercept = classifier.fit(rows, columns, target, len(chosen), pairs, twin_penalty)
     weights = np.zeros(FEATURES + 1)
     weights[chosen] = fitted
     return ToxicityModel(weights, intercept)
