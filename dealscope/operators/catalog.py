@@ -177,26 +177,23 @@ def overview_stats(games: DataFrame, history: DataFrame, preds: DataFrame) -> Da
     return _one_row([g, h, p], ["total_games", "total_price_records", "buy_games", "wait_games"])
 
 
-def audit_catalog(games: DataFrame, history: DataFrame, shops: int = 20, sample: int = 10) -> DataFrame:
-    """One diagnostic row: health counts, the largest shops, the number of orphan games,
-    how many are recoverable from history, and the first ``sample`` orphans by id."""
+def audit_catalog(games: DataFrame, history: DataFrame, shops: int = 20) -> DataFrame:
+    """One report of several sections, a row per entry: ``section, name, value, detail``.
+
+    ``health`` has the catalog's counts, ``shop`` the largest shops by price rows, and
+    ``orphan`` every game that needs repair, its value being the appid recovered from the
+    history, if any.
+    """
     health = catalog_health(games, history)
-    top_shops = store_distribution(history, shops).agg(
-        F.array_sort(F.collect_list(F.struct("rank", "shop_name", "shop_id", "row_count")))
-        .alias("top_shops"))
-    orphans = orphan_games(games, history)
-    orphan_counts = orphans.agg(
-        F.count(F.lit(1)).alias("orphan_games"),
-        F.count(F.col("recovered_appid")).alias("orphans_recoverable"))
-    first = orphan_games(games, history, limit=sample).agg(
-        F.array_sort(F.collect_list(F.struct("game_id", "title", "appid", "recovered_appid")))
-        .alias("orphan_sample"))
-    parts = [health.withColumn("__k", F.lit(0)), top_shops.withColumn("__k", F.lit(0)),
-             orphan_counts.withColumn("__k", F.lit(0)), first.withColumn("__k", F.lit(0))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, on="__k", how="inner")
-    return out.drop("__k")
+    counts = health.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value"))
+        for c in health.columns])).alias("c")).select(
+        F.lit("health").alias("section"), "c.name", "c.value", F.lit(None).cast("string").alias("detail"))
+    shop = store_distribution(history, shops).select(
+        F.lit("shop"), "shop_name", F.col("row_count").cast("bigint"), F.col("shop_id").cast("string"))
+    orphan = orphan_games(games, history).select(
+        F.lit("orphan"), "game_id", F.col("recovered_appid").cast("bigint"), "title")
+    return counts.union(shop).union(orphan)
 
 
 def game_detail(games: DataFrame, prices: DataFrame,

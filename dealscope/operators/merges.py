@@ -35,14 +35,14 @@ def upsert_games(games: DataFrame, updates: DataFrame,
     per = per.select(F.col("game_id").alias("id"), F.col("last.slug").alias("u_slug"),
                      F.col("last.title").alias("u_title"), F.col("first_app.appid").alias("u_appid"),
                      F.lit(True).alias("updated"))
-    merged = games.join(per, "id", "full_outer")
+    merged = games.withColumn("stored", F.lit(True)).join(per, "id", "full_outer")
     upd = F.coalesce(F.col("updated"), F.lit(False))
     return merged.select(
         "id",
         F.when(upd, F.col("u_slug")).otherwise(F.col("slug")).alias("slug"),
         F.when(upd, F.col("u_title")).otherwise(F.col("title")).alias("title"),
         F.coalesce(F.col("appid"), F.col("u_appid")).cast("int").alias("appid"),
-        F.coalesce(F.col("created_at"), ts_literal(as_of)).alias("created_at"))
+        F.when(F.col("stored"), F.col("created_at")).otherwise(ts_literal(as_of)).alias("created_at"))
 
 
 def first_new_prices(history: DataFrame, batch: DataFrame,
@@ -83,7 +83,7 @@ def upsert_players(players: DataFrame, profiles: DataFrame,
     p = profiles.select("steam_id", F.col("display_name").alias("p_name"),
                         F.col("avatar_url").alias("p_avatar"), F.col("profile_url").alias("p_url"),
                         F.lit(True).alias("profiled"))
-    merged = players.join(p, "steam_id", "full_outer")
+    merged = players.withColumn("stored", F.lit(True)).join(p, "steam_id", "full_outer")
     hit = F.coalesce(F.col("profiled"), F.lit(False))
     now = ts_literal(as_of)
     return merged.select(
@@ -92,7 +92,7 @@ def upsert_players(players: DataFrame, profiles: DataFrame,
         F.when(hit, F.col("p_avatar")).otherwise(F.col("avatar_url")).alias("avatar_url"),
         F.when(hit, F.col("p_url")).otherwise(F.col("profile_url")).alias("profile_url"),
         F.when(hit, now).otherwise(F.col("last_login")).alias("last_login"),
-        F.coalesce(F.col("created_at"), now).alias("created_at"))
+        F.when(F.col("stored"), F.col("created_at")).otherwise(now).alias("created_at"))
 
 
 def upsert_library(library: DataFrame, batch: DataFrame,

@@ -39,9 +39,9 @@ def stream_rescore_changed_games(spark: SparkSession, base: str, as_of: str | _d
     return store.read("prediction_cache")
 
 
-def stream_alert_cooldown(spark: SparkSession, base: str, sink: str | None = None,
+def stream_alert_cooldown(spark: SparkSession, base: str, log: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """Run the alert cooldown over the stream of wishlist checks; returns all alerts."""
     return alerts.run_alert_cooldown(spark, stream_path(base, "wishlist_checks"),
-                                     sink or _run_dir(spark, "alerts"),
+                                     log or _run_dir(spark, "alerts"),
                                      checkpoint or _run_dir(spark, "checkpoints"))

@@ -52,6 +52,8 @@ def work_dir(spark: SparkSession) -> str:
     registered = sc.getCheckpointDir()
     if registered:
         return registered
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = sc.applicationId
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="dealscope-")

@@ -53,8 +53,21 @@ def falsy(text: Column) -> Column:
             | F.coalesce(tcast(text, "double") == 0, F.lit(False)))
 
 
+def valid_json(text: Column) -> Column:
+    """``text`` if it is exactly one JSON value, else NULL. Spark's parsers stop after the
+    first value, so the text is read as the only element of an array."""
+    return F.when(F.size(jarray(F.concat(F.lit("["), text, F.lit("]")))) == 1, text)
+
+
+def json_string(value: Column, path: str) -> Column:
+    """The string at ``path`` of a parsed JSON value; NULL for any other type."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
+
+
 def feed(responses: DataFrame, name: str, ok_only: bool = True) -> DataFrame:
-    rows = responses.filter(F.col("feed") == name)
+    """Responses of one feed; a body that is not valid JSON becomes NULL."""
+    rows = responses.filter(F.col("feed") == name).withColumn("body", valid_json(F.col("body")))
     return rows.filter(F.col("http_status") == 200) if ok_only else rows
 
 
@@ -152,16 +165,16 @@ def parse_price_payloads(responses: DataFrame, primary_id: int = PRIMARY_SHOP_ID
     ts = F.when(~falsy(ts_raw), parse_utc_timestamp(ts_raw))
     parsed = staged.select(
         "response_id", F.col("entry_pos").cast("int").alias("entry_pos"), "game_id", "appid",
-        ts.alias("ts"), _amount(F.col("price_raw"), F.col("price_inner")).alias("price"),
-        _amount(F.col("regular_raw"), F.col("regular_inner")).alias("regular"), cut.alias("cut_pct"),
+        ts.alias("ts"),
+        tcast(_amount(F.col("price_raw"), F.col("price_inner")), "decimal(10,2)").alias("price_usd"),
+        tcast(_amount(F.col("regular_raw"), F.col("regular_inner")), "decimal(10,2)").alias("regular_usd"),
+        cut.alias("cut_pct"),
         shop_id.alias("shop_id"), shop_name.alias("shop_name"),
         (F.col("bad_deal") | name_is_null | other_shop).alias("__skip"))
-    kept = parsed.filter(~F.col("__skip") & F.col("ts").isNotNull() & F.col("price").isNotNull()
-                         & F.col("regular").isNotNull() & F.col("cut_pct").isNotNull())
+    kept = parsed.filter(~F.col("__skip") & F.col("ts").isNotNull() & F.col("price_usd").isNotNull()
+                         & F.col("regular_usd").isNotNull() & F.col("cut_pct").isNotNull())
     return kept.select(
-        "response_id", "entry_pos", "game_id", "appid", "ts",
-        F.col("price").cast("decimal(10,2)").alias("price_usd"),
-        F.col("regular").cast("decimal(10,2)").alias("regular_usd"),
+        "response_id", "entry_pos", "game_id", "appid", "ts", "price_usd", "regular_usd",
         F.col("cut_pct").cast("int"), F.col("shop_id").cast("int"), "shop_name")
 
 
@@ -170,16 +183,18 @@ def parse_price_payloads(responses: DataFrame, primary_id: int = PRIMARY_SHOP_ID
 
 
 def parse_catalog_lookups(responses: DataFrame) -> DataFrame:
-    """Found games of appid lookups with id, slug and title all present."""
-    m = jmap(F.col("body"))
-    g = jmap(m["game"])
+    """Found games of appid lookups whose id, slug and title are all strings."""
     rows = feed(responses, "lookup").select(
         "response_id", F.coalesce(F.col("appid"), tcast("request_key", "int")).alias("appid"),
-        m["found"].alias("found"), is_object_text(m["game"]).alias("game_obj"),
-        g["id"].alias("game_id"), g["slug"].alias("slug"), g["title"].alias("title"), "fetched_at")
-    return rows.filter((F.col("found") == "true") & F.col("game_obj") & F.col("game_id").isNotNull()
-                       & F.col("slug").isNotNull() & F.col("title").isNotNull()).select(
-        "response_id", "appid", "game_id", "slug", "title", "fetched_at")
+        F.try_parse_json("body").alias("v"), "fetched_at")
+    value = F.col("v")
+    found = F.try_variant_get(value, "$.found", "variant")
+    game = {name: json_string(value, f"$.game.{key}").alias(name)
+            for name, key in (("game_id", "id"), ("slug", "slug"), ("title", "title"))}
+    return (rows.filter((F.schema_of_variant(found) == "BOOLEAN")
+                        & F.try_variant_get(value, "$.found", "boolean"))
+            .select("response_id", "appid", *game.values(), "fetched_at")
+            .dropna(subset=list(game)))
 
 
 def parse_catalog_info(responses: DataFrame) -> DataFrame:
@@ -214,8 +229,9 @@ _DEAL_SCHEMA = ("array<struct<deals:array<struct<shop:struct<id:int,name:string>
 def parse_store_offers(responses: DataFrame) -> DataFrame:
     """One row per shop deal of current-offer responses, all shops, with defaults."""
     body = F.col("body")
-    items = F.coalesce(F.from_json(body, _DEAL_SCHEMA),
-                       F.from_json(body, f"struct<list:{_DEAL_SCHEMA}>")["list"])
+    # A single object would also parse as an array of one, so the first character decides.
+    items = F.when(is_array_text(body), F.from_json(body, _DEAL_SCHEMA)).otherwise(
+        F.from_json(body, f"struct<list:{_DEAL_SCHEMA}>")["list"])
     deals = F.flatten(F.transform(items, lambda i: F.coalesce(i["deals"], F.array().cast(
         "array<struct<shop:struct<id:int,name:string>,price:struct<amount:double>,"
         "regular:struct<amount:double>,cut:double,url:string,drm:string>>"))))
@@ -228,7 +244,7 @@ def parse_store_offers(responses: DataFrame) -> DataFrame:
         d["shop"]["id"].alias("shop_id"), F.coalesce(d["shop"]["name"], F.lit("Unknown")).alias("shop_name"),
         F.coalesce(d["price"]["amount"], F.lit(0.0)).alias("price_usd"),
         F.coalesce(d["regular"]["amount"], F.lit(0.0)).alias("regular_usd"),
-        F.coalesce(d["cut"], F.lit(0.0)).cast("int").alias("cut_pct"),
+        F.coalesce(tcast(d["cut"], "int"), F.lit(0)).alias("cut_pct"),
         F.coalesce(d["url"], F.lit("")).alias("url"), F.coalesce(d["drm"], F.lit("[]")).alias("drm"))
 
 
@@ -249,6 +265,10 @@ def rank_store_offers(offers: DataFrame, responses: DataFrame) -> DataFrame:
 # Players
 
 
+#: The last second of the year 9999; later play times are not times.
+LAST_SECOND = 253_402_300_799
+
+
 def parse_owned_games(responses: DataFrame) -> DataFrame:
     """Library rows of owned-games responses; entries without a usable appid are dropped."""
     games = jarray(jmap(jmap(F.col("body"))["response"])["games"])
@@ -265,7 +285,7 @@ def parse_owned_games(responses: DataFrame) -> DataFrame:
     out = rows.select(
         "response_id", F.col("entry_pos").cast("int").alias("entry_pos"), "steam_id",
         appid.alias("appid"), title.alias("game_title"), playtime.alias("playtime_mins"),
-        F.when(played > 0, ntz_from_micros(played * 1_000_000)).alias("last_played"),
+        F.when(played.between(1, LAST_SECOND), ntz_from_micros(played * 1_000_000)).alias("last_played"),
         "fetched_at", g.isNotNull().alias("__obj"))
     return out.filter(F.col("__obj") & F.col("appid").isNotNull() & (F.col("appid") != 0)).drop("__obj")
 
@@ -369,6 +389,7 @@ def enrich_search_results(responses: DataFrame, games: DataFrame) -> DataFrame:
     hits = F.from_json(F.col("body"), "array<struct<id:string,slug:string,title:string,type:string>>")
     complete = F.filter(hits, lambda h: h["id"].isNotNull() & h["slug"].isNotNull() & h["title"].isNotNull())
     rows = (feed(responses, "search").filter(F.length(F.trim(F.col("request_key"))) >= 2)
+            .filter(is_array_text(F.col("body")))
             .select("response_id", F.col("request_key").alias("query"),
                     F.posexplode(complete).alias("hit_pos", "h")))
     catalog = games.select(F.col("id").alias("game_id"), "appid")

@@ -4,36 +4,22 @@ app in any 24 hours.
 A check qualifies with the wishlist alert rules (all-time low, else BUY with a deep cut,
 else a big sale). Per (steam_id, appid), qualifying checks in time order emit when no
 alert was *emitted* in the previous 24 hours; suppressed checks do not restart the clock.
-That is neither ``lag`` (previous event) nor a session window, so:
+That is neither ``lag`` (previous event) nor a session window: each pair's checks are folded
+in time order with ``aggregate`` over a sorted array.
 
-* in batch, each pair's checks are folded in time order with ``aggregate`` over a sorted
-  array (JVM-side, no Python);
-* as a stream, ``applyInPandasWithState`` keeps per pair the last emission and the
-  checks newer than the watermark. A check is decided only once the watermark passes
-  it, so late rows (up to the watermark delay) take their place by time. State is
-  dropped once the watermark is a day past the last emission and nothing is buffered.
-  When the input ends, checks still above the final watermark are decided by the batch
-  fold, seeded with each pair's last emission.
+The stream appends qualifying checks to a log, exactly once per input file. Alerts are what
+the fold makes of the log, so a check takes its place by time however late it arrives.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealscope.sources.schemas import WISHLIST_CHECKS
-from dealscope.streaming.progress import committed_watermark_ms
 
 COOLDOWN_HOURS = 24
 ALERT_COLUMNS = ["steam_id", "appid", "ts", "alert_type", "current_price", "discount_pct"]
-ALERT_SCHEMA = ("steam_id string, appid int, ts timestamp, alert_type string, "
-                "current_price double, discount_pct int")
-_STATE_SCHEMA = "last_emit_us long, done_us long, buffer string"
 
 
 def check_alert_type(low_ratio: float = 1.05, deep_cut: int = 50) -> F.Column:
@@ -52,18 +38,12 @@ def qualifying_checks(checks: DataFrame) -> DataFrame:
             .filter(F.col("alert_type").isNotNull()).select(*ALERT_COLUMNS))
 
 
-def cooldown_batch(qualifying: DataFrame, hours: int = COOLDOWN_HOURS,
-                   last_emits: DataFrame | None = None) -> DataFrame:
-    """Emitted alerts: fold each pair's qualifying checks in time order. ``last_emits``
-    (steam_id, appid, last_emit) seeds pairs that already emitted."""
+def cooldown_batch(qualifying: DataFrame, hours: int = COOLDOWN_HOURS) -> DataFrame:
+    """Emitted alerts: fold each pair's qualifying checks in time order."""
     gap = F.make_dt_interval(hours=F.lit(hours))
     per = qualifying.groupBy("steam_id", "appid").agg(F.array_sort(F.collect_list(F.struct(
         "ts", "alert_type", "current_price", "discount_pct"))).alias("checks"))
-    if last_emits is not None:
-        per = per.join(last_emits, ["steam_id", "appid"], "left")
-    else:
-        per = per.withColumn("last_emit", F.lit(None).cast("timestamp"))
-    start = F.struct(F.col("last_emit").alias("last"),
+    start = F.struct(F.lit(None).cast("timestamp").alias("last"),
                      F.array().cast("array<struct<ts:timestamp,alert_type:string,current_price:double,"
                                     "discount_pct:int>>").alias("out"))
     folded = F.aggregate("checks", start, lambda acc, x: F.when(
@@ -73,86 +53,18 @@ def cooldown_batch(qualifying: DataFrame, hours: int = COOLDOWN_HOURS,
         "steam_id", "appid", "a.ts", "a.alert_type", "a.current_price", "a.discount_pct")
 
 
-def _cooldown_state_fn(hours: int, session_tz: str):
-    gap_us = hours * 3_600_000_000
-
-    def micros(value) -> int:
-        stamp = pd.Timestamp(value)
-        if stamp.tzinfo is None:  # Arrow hands timestamps over as session-local wall times
-            stamp = stamp.tz_localize(session_tz)
-        return int(stamp.value // 1000)
-
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, done, buf = None, None, []
-        if state.exists:
-            last, done, raw = state.get
-            buf = json.loads(raw)
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                t = micros(r.ts)
-                if done is not None and t <= done:
-                    continue  # already decided: a repeat, or later than the watermark delay
-                buf.append([t, r.alert_type, None if pd.isna(r.current_price) else float(r.current_price),
-                            None if pd.isna(r.discount_pct) else int(r.discount_pct)])
-        buf = sorted({json.dumps(b) for b in buf})
-        buf = sorted((json.loads(b) for b in buf), key=lambda b: (b[0], b[1] or "", b[2] or 0.0, b[3] or 0))
-        wm = state.getCurrentWatermarkMs() * 1000
-        out, keep = [], []
-        for b in buf:
-            if b[0] <= wm:
-                if last is None or b[0] - last >= gap_us:
-                    last = b[0]
-                    out.append(b)
-            else:
-                keep.append(b)
-        done = wm if done is None else max(done, wm)
-        if keep:
-            state.update((last, done, json.dumps(keep)))
-            state.setTimeoutTimestamp(max(keep[0][0] // 1000, state.getCurrentWatermarkMs() + 1))
-        elif last is not None and wm - last < gap_us:
-            state.update((last, done, "[]"))
-            state.setTimeoutTimestamp(max((last + gap_us) // 1000, state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame({
-                "steam_id": [key[0]] * len(out), "appid": [int(key[1])] * len(out),
-                "ts": pd.to_datetime([b[0] for b in out], unit="us", utc=True),
-                "alert_type": [b[1] for b in out], "current_price": [b[2] for b in out],
-                "discount_pct": pd.array([b[3] for b in out], dtype="Int32")})
-
-    return fold
-
-
-def alert_stream(spark: SparkSession, source: str, delay: str = "10 days",
-                 hours: int = COOLDOWN_HOURS, max_files: int | None = None) -> DataFrame:
-    """Streaming DataFrame of emitted alerts from Parquet check files under ``source``."""
+def run_alert_cooldown(spark: SparkSession, source: str, log: str, checkpoint: str,
+                       hours: int = COOLDOWN_HOURS, max_files: int | None = None) -> DataFrame:
+    """Log the qualifying checks of all new Parquet files under ``source``, resuming from
+    ``checkpoint``, and return every alert that follows from the log."""
     reader = spark.readStream.schema(WISHLIST_CHECKS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    checks = reader.parquet(source)
-    qual = (checks.withColumn("alert_type", check_alert_type()).filter(F.col("alert_type").isNotNull())
-            .select(*ALERT_COLUMNS).withWatermark("ts", delay))
-    return qual.groupBy("steam_id", "appid").applyInPandasWithState(
-        _cooldown_state_fn(hours, spark.conf.get("spark.sql.session.timeZone")), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def run_alert_cooldown(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       delay: str = "10 days", hours: int = COOLDOWN_HOURS,
-                       max_files: int | None = None) -> DataFrame:
-    """Process all available check files (resuming from ``checkpoint``), append emitted
-    alerts to the Parquet ``sink``, then decide the checks still above the final
-    watermark; returns every alert of the stream."""
-    query = (alert_stream(spark, source, delay, hours, max_files).writeStream
-             .format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    checks = (reader.parquet(source).withColumn("alert_type", check_alert_type())
+              .filter(F.col("alert_type").isNotNull()))
+    query = (checks.writeStream.format("parquet").option("path", log)
+             .option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
-    mark_ms = committed_watermark_ms(spark, checkpoint)
-    emitted = spark.read.schema(ALERT_SCHEMA).parquet(sink)
-    checks = spark.read.schema(WISHLIST_CHECKS).parquet(source)
-    qual = qualifying_checks(checks)
-    if mark_ms is not None:
-        qual = qual.filter(F.col("ts") > F.timestamp_millis(F.lit(mark_ms)))
-    seeds = emitted.groupBy("steam_id", "appid").agg(F.max("ts").alias("last_emit"))
-    tail = cooldown_batch(qual, hours, seeds)
-    return emitted.select(*ALERT_COLUMNS).unionByName(tail.select(*ALERT_COLUMNS))
+    logged = spark.read.schema(checks.schema).parquet(log)
+    return cooldown_batch(qualifying_checks(logged.drop("alert_type")), hours)

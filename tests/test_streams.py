@@ -122,3 +122,19 @@ def test_cooldown_stream_in_arrival_order_with_late_rows(spark, sf001):
     got = sorted((tuple(r) for r in streamed.collect()), key=_key)
     want = sorted((tuple(r) for r in batch.collect()), key=_key)
     assert got == want and len(want) > 0
+
+
+def test_cooldown_places_checks_that_come_a_month_late(spark):
+    work = tempfile.mkdtemp(prefix="alerts-month-")
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "steam_id string, appid int, ts timestamp, current_price double, discount_pct int, " \
+             "all_time_low double, signal string"
+    runs = []
+    # Days after the start in order of arrival; a check at day 0.5 comes after one at day 40.
+    for number, days in enumerate([[1.0, 40.0], [0.5], [1.6]]):
+        rows = [("p", 1, start + dt.timedelta(days=d), 5.0, 60, 5.0, "BUY") for d in days]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work}/in/part-{number}")
+        found = alerts.run_alert_cooldown(spark, f"{work}/in/*", f"{work}/log", f"{work}/checkpoint")
+        runs.append(sorted((r.ts.astimezone(dt.timezone.utc) - start) / dt.timedelta(days=1)
+                           for r in found.collect()))
+    assert runs == [[1.0, 40.0], [0.5, 40.0], [0.5, 1.6, 40.0]]

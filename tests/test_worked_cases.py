@@ -146,3 +146,35 @@ def test_game_detail_nests_the_flat_results(spark, sf001):
         else:
             assert row.stats is None and row.days_since_low is None
         assert [tuple(m) for m in row.seasonal] == sorted(months.get(gid, []))
+
+
+def test_merges_keep_an_unknown_creation_time(spark):
+    games = spark.createDataFrame([("g", "s", "T", 1, None)], GAME_CATALOG)
+    updates = spark.createDataFrame([("new", "n", "N", 2, dt.datetime(2024, 1, 1), 1)],
+                                    "game_id string, slug string, title string, appid int, "
+                                    "fetched_at timestamp_ntz, response_id long")
+    made = {r.id: r.created_at for r in merges.upsert_games(games, updates, AS_OF).collect()}
+    assert made["g"] is None and made["new"] is not None
+    players = spark.createDataFrame(
+        [("1", "a", "", "", None, None)], "steam_id string, display_name string, avatar_url string, "
+        "profile_url string, last_login timestamp_ntz, created_at timestamp_ntz")
+    profiles = players.limit(0)
+    assert merges.upsert_players(players, profiles, AS_OF).collect()[0].created_at is None
+
+
+def test_audit_lists_every_orphan(spark):
+    games = spark.createDataFrame([(f"g{i}", None, f"g{i}", None, None) for i in range(30)], GAME_CATALOG)
+    report = catalog.audit_catalog(games, _prices(spark, [("g1", "2024-01-01", 5, 50, 61, "Steam")]))
+    assert report.filter("section = 'orphan'").count() == 30
+    assert report.filter("section = 'health' and name = 'total_games'").collect()[0].value == 30
+
+
+def test_top_signals_order_and_defaults(spark):
+    games = spark.createDataFrame([("a", "a", "A", 1, None), ("b", "b", "B", 2, None),
+                                   ("c", "c", "C", 3, None), ("d", "d", "d", 4, None)], GAME_CATALOG)
+    scores = spark.createDataFrame(
+        [("a", 50, "BUY", "r"), ("b", 70, "BUY", "r"), ("c", 90, "WAIT", "r"), ("d", 99, "BUY", "r")],
+        "game_id string, score int, signal string, reason string")
+    top = catalog.top_signals(scores, games, _prices(spark, [("b", "2024-01-01", 5, 50, 61, "Steam")]))
+    assert [(r.rank, r.id, float(r.current_price), r.discount_pct) for r in top.collect()] == [
+        (1, "b", 5.0, 50), (2, "a", 0.0, 0)]
