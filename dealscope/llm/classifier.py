@@ -105,11 +105,11 @@ def fit(rows: np.ndarray, features: np.ndarray, label: np.ndarray, size: int,
         steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and intercept of a ridge logistic regression over sparse 0/1 features.
 
-    ``rows`` and ``features`` name the ones of the matrix; rows past the labels have no loss
-    of their own. ``twins`` are pairs of rows that should score alike: ``twin_penalty`` times
+    ``rows`` and ``features`` name the ones of the matrix; the rows past the labels are twins,
+    without a loss of their own. ``twins`` pairs each with the row that it should score like: ``twin_penalty`` times
     the squares of their differences are added to the loss.
     """
-    count = max(len(label), int(rows.max(initial=-1)) + 1)
+    count = len(label) + (len(twins[0]) if twins is not None else 0)
     rate = (label.sum() + 0.5) / (len(label) + 1)
     weights, intercept = np.zeros(size), float(np.log(rate / (1 - rate)))
     squares, intercept_squares = np.full(size, 1e-2), 1e-2
