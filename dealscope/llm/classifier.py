@@ -106,8 +106,8 @@ def fit(rows: np.ndarray, features: np.ndarray, label: np.ndarray, size: int,
     """Weights and intercept of a ridge logistic regression over sparse 0/1 features.
 
     ``rows`` and ``features`` name the ones of the matrix; the rows past the labels are twins,
-    without a loss of their own. ``twins`` pairs each with the row that it should score like: ``twin_penalty`` times
-    the squares of their differences are added to the loss.
+    without a loss of their own. ``twins`` pairs each with the row that it should score like:
+    ``twin_penalty`` times the squares of their differences are added to the loss.
     """
     count = len(label) + (len(twins[0]) if twins is not None else 0)
     rate = (label.sum() + 0.5) / (len(label) + 1)
