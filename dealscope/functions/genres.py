@@ -4,10 +4,8 @@ A taxonomy is a small ordered table ``(genre_rank, genre, keyword)`` (one taxono
 ``genre_keywords`` table). A genre matches a title when any of its keywords occurs in the
 lower-cased title, also inside words ("ark" matches "dark").
 
-The taxonomy is a fixed lookup parameter of a few dozen rows. When it is small (checked),
-it is compiled into one column expression, evaluated row by row inside generated code
-with no join. A larger taxonomy is matched by a broadcast nested-loop join instead, whose
-broadcast side is the size-checked keyword table.
+The taxonomy is a lookup parameter of a few dozen keywords written by people. It is compiled
+into one column expression, evaluated row by row inside generated code with no join.
 """
 
 from __future__ import annotations
@@ -15,25 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many keywords the taxonomy is matched by a join instead of an expression.
-MAX_INLINE_KEYWORDS = 2000
-# Broadcasting the keyword table is allowed up to this many rows.
-MAX_BROADCAST_KEYWORDS = 1_000_000
-
 
 def taxonomy(genre_keywords: DataFrame, name: str) -> DataFrame:
     """Rows of one taxonomy: ``genre_rank, genre, keyword``."""
     return genre_keywords.filter(F.col("taxonomy") == name).select("genre_rank", "genre", "keyword")
 
 
-def _inline(tax: DataFrame) -> list[tuple[int, str, list[str]]] | None:
-    rows = tax.limit(MAX_INLINE_KEYWORDS + 1).collect()
-    if len(rows) > MAX_INLINE_KEYWORDS:
-        return None
-    grouped: dict[tuple[int, str], list[str]] = {}
-    for r in rows:
-        grouped.setdefault((r["genre_rank"], r["genre"]), []).append(r["keyword"])
-    return [(rank, genre, sorted(set(kws))) for (rank, genre), kws in sorted(grouped.items())]
+def _keywords(tax: DataFrame) -> list[tuple[str, list[str]]]:
+    """Each genre with its keywords, in taxonomy order."""
+    grouped: dict[tuple[int, str], set[str]] = {}
+    for r in tax.distinct().collect():
+        grouped.setdefault((r["genre_rank"], r["genre"]), set()).add(r["keyword"])
+    return [(genre, sorted(found)) for (_, genre), found in sorted(grouped.items())]
 
 
 def _matches(lowered: Column, keywords: list[str]) -> Column:
@@ -43,48 +34,17 @@ def _matches(lowered: Column, keywords: list[str]) -> Column:
     return cond
 
 
-def _matched_by_join(df: DataFrame, title: str, tax: DataFrame, key_cols: list[str]) -> DataFrame:
-    """(key_cols..., genre_rank, genre) for every matching genre, by a broadcast join."""
-    n = tax.limit(MAX_BROADCAST_KEYWORDS + 1).count()
-    kw = tax.select("genre_rank", "genre", "keyword")
-    if n <= MAX_BROADCAST_KEYWORDS:
-        kw = F.broadcast(kw)
-    titles = df.select(*key_cols, F.lower(F.col(title)).alias("__lt")).filter(F.col("__lt").isNotNull())
-    return (titles.join(kw, F.col("__lt").contains(F.col("keyword")))
-            .select(*key_cols, "genre_rank", "genre").distinct())
-
-
-def with_genres(df: DataFrame, title: str, tax: DataFrame, key_cols: list[str],
-                out: str = "genres") -> DataFrame:
+def with_genres(df: DataFrame, title: str, tax: DataFrame, out: str = "genres") -> DataFrame:
     """Add ``out``: every matching genre once, in taxonomy order; empty when none."""
-    compiled = _inline(tax)
-    if compiled is not None:
-        staged = df.withColumn("__lt", F.lower(F.col(title)))
-        lowered = F.col("__lt")
-        parts = [F.when(_matches(lowered, kws), F.lit(genre)) for _, genre, kws in compiled]
-        arr = F.array_compact(F.array(*parts)) if parts else F.array().cast("array<string>")
-        return staged.withColumn(out, F.when(lowered.isNull(), F.array().cast("array<string>"))
-                                 .otherwise(arr)).drop("__lt")
-    matched = _matched_by_join(df, title, tax, key_cols)
-    lists = matched.groupBy(*key_cols).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("genre_rank", "genre"))),
-                    lambda s: s["genre"]).alias(out))
-    return (df.join(lists, on=key_cols, how="left")
-            .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))))
+    staged = df.withColumn("__lt", F.lower(F.col(title)))
+    found = [F.when(_matches(F.col("__lt"), words), F.lit(genre)) for genre, words in _keywords(tax)]
+    genres = F.array_compact(F.array(*found).cast("array<string>"))
+    return staged.withColumn(out, genres).drop("__lt")
 
 
-def with_primary_genre(df: DataFrame, title: str, tax: DataFrame, key_cols: list[str],
-                       out: str = "genre", fallback: str = "Other") -> DataFrame:
+def with_primary_genre(df: DataFrame, title: str, tax: DataFrame, out: str = "genre",
+                       fallback: str = "Other") -> DataFrame:
     """Add ``out``: the matching genre of smallest rank, else ``fallback``."""
-    compiled = _inline(tax)
-    if compiled is not None:
-        staged = df.withColumn("__lt", F.lower(F.col(title)))
-        lowered = F.col("__lt")
-        expr = F.lit(fallback)
-        for _, genre, kws in reversed(compiled):
-            expr = F.when(_matches(lowered, kws), F.lit(genre)).otherwise(expr)
-        return staged.withColumn(out, F.when(lowered.isNull(), F.lit(fallback)).otherwise(expr)).drop("__lt")
-    matched = _matched_by_join(df, title, tax, key_cols)
-    first = matched.groupBy(*key_cols).agg(F.min(F.struct("genre_rank", "genre"))["genre"].alias(out))
-    return (df.join(first, on=key_cols, how="left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(fallback))))
+    staged = df.withColumn("__lt", F.lower(F.col(title)))
+    found = [F.when(_matches(F.col("__lt"), words), F.lit(genre)) for genre, words in _keywords(tax)]
+    return staged.withColumn(out, F.coalesce(*found, F.lit(fallback))).drop("__lt")

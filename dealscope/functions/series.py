@@ -18,11 +18,13 @@ tasks. The result equals the single window exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import shop_order
+from dealscope.session import work_dir
 
 
 def series_order() -> list[Column]:
@@ -74,3 +76,25 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     if keep is not None:
         out = out.filter(F.col(pos_col).between(keep[0], keep[1]))
     return out.drop(*bnames, "__offset")
+
+
+def numbered_rows(df: DataFrame, order: Sequence[Column], pos_col: str) -> DataFrame:
+    """Add ``pos_col``: the 0-based position of each row in the whole table, a long.
+
+    The rows are sorted into ranges and written once to the checkpoint folder; only the
+    number of rows in each range is summed up on the driver.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("__at", F.monotonically_increasing_id()).checkpoint())
+    # The id holds the partition's number above the row's place in it, which has 33 bits.
+    placed = placed.select("*", F.shiftright("__at", 33).alias("__range"),
+                           F.col("__at").bitwiseAND((1 << 33) - 1).alias("__nth")).drop("__at")
+    sizes = sorted(placed.groupBy("__range").count().collect())
+    before = [0, *accumulate(n for _, n in sizes)]
+    offsets = spark.createDataFrame([(r, b) for (r, _), b in zip(sizes, before)],
+                                    "__range long, __before long")
+    return (placed.join(F.broadcast(offsets), "__range")
+            .withColumn(pos_col, F.col("__before") + F.col("__nth"))
+            .drop("__range", "__nth", "__before"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.expr import (DEFAULT_AS_OF, PRIMARY_SHOP_ID, PRIMARY_SHOP_NAME,
                                       shop_order, ts_literal)
-from dealscope.functions.series import ordered_positions
+from dealscope.functions.series import numbered_rows
 
 PRICE_KEY = ["game_id", "ts", "shop_key"]
 APPENDED_PRICE_COLUMNS = ["game_id", "appid", "ts", "price_usd", "regular_usd", "cut_pct",
@@ -65,15 +65,10 @@ def first_new_prices(history: DataFrame, batch: DataFrame,
 
 
 def with_new_ids(rows: DataFrame, history: DataFrame, order: list[str]) -> DataFrame:
-    """Assign price-history ids above the stored maximum, in arrival order. Numbering is
-    bucketed by the first order column, so no single task numbers the whole batch."""
-    top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("max_id")).withColumn("__one", F.lit(0))
-    staged = rows.withColumn("__one", F.lit(0))
-    numbered = ordered_positions(staged, ["__one"], [F.col(c).asc() for c in order],
-                                 [(F.col(order[0]), True)], "__pos")
-    return (numbered.join(F.broadcast(top), "__one", "inner")
-            .withColumn("id", (F.col("max_id") + F.col("__pos") + 1).cast("bigint"))
-            .drop("__one", "__pos", "max_id"))
+    """Assign price-history ids above the stored maximum, in arrival order."""
+    top = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = numbered_rows(rows, [F.col(c).asc() for c in order], "__pos")
+    return numbered.withColumn("id", F.col("__pos") + F.lit(top + 1).cast("bigint")).drop("__pos")
 
 
 def upsert_players(players: DataFrame, profiles: DataFrame,

@@ -170,13 +170,13 @@ def price_sensitivity(players: DataFrame, library: DataFrame, games: DataFrame,
 
 def tag_genres(games: DataFrame, genre_keywords: DataFrame, tax: str = LIBRARY_TAXONOMY) -> DataFrame:
     """Every genre of the taxonomy whose keyword occurs in the lower-cased title."""
-    return with_genres(games.select("id", "title"), "title", taxonomy(genre_keywords, tax), ["id"])
+    return with_genres(games.select("id", "title"), "title", taxonomy(genre_keywords, tax))
 
 
 def primary_genre(library: DataFrame, genre_keywords: DataFrame, tax: str = INSIGHT_TAXONOMY) -> DataFrame:
     """The first matching genre of the taxonomy for each owned game, else Other."""
     return with_primary_genre(library.select("steam_id", "appid", "game_title"), "game_title",
-                              taxonomy(genre_keywords, tax), ["steam_id", "appid"])
+                              taxonomy(genre_keywords, tax))
 
 
 def _top_played(library: DataFrame, k: int) -> DataFrame:
@@ -196,7 +196,7 @@ def genre_weights(library: DataFrame, genre_keywords: DataFrame, cap: int = 200,
     """Taste profile over each player's ``cap`` most played games: minutes per genre over
     the largest genre's minutes (3 decimals), total hours and distinct lower-cased titles."""
     top = _top_played(library, cap).select("steam_id", "appid", "game_title", "playtime_mins")
-    tagged = with_genres(top, "game_title", taxonomy(genre_keywords, tax), ["steam_id", "appid"])
+    tagged = with_genres(top, "game_title", taxonomy(genre_keywords, tax))
     base = top.groupBy("steam_id").agg(
         (F.sum("playtime_mins").cast("double") / 60).alias("total_hours"),
         F.array_sort(F.collect_set(F.lower(F.col("game_title")))).alias("titles"))
@@ -217,7 +217,7 @@ def genre_share(library: DataFrame, genre_keywords: DataFrame, k: int = 5,
     percent of all played minutes."""
     played = library.filter(F.col("playtime_mins") > 0).select("steam_id", "appid", "game_title",
                                                                "playtime_mins")
-    tagged = with_primary_genre(played, "game_title", taxonomy(genre_keywords, tax), ["steam_id", "appid"])
+    tagged = with_primary_genre(played, "game_title", taxonomy(genre_keywords, tax))
     per = tagged.groupBy("steam_id", "genre").agg(F.sum("playtime_mins").alias("mins"))
     w = Window.partitionBy("steam_id").orderBy(F.col("mins").desc(), F.col("genre").asc())
     total = F.sum("mins").over(Window.partitionBy("steam_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.expr import round_even
 from dealscope.functions.genres import taxonomy, with_genres
-from dealscope.functions.series import ordered_positions
+from dealscope.functions.series import numbered_rows
 from dealscope.operators.players import LIBRARY_TAXONOMY
 from dealscope.operators.prices import latest_price, mean_and_low
 
@@ -25,9 +25,6 @@ AFFINITY_CAP = 2.0
 SCORE_WEIGHT, AFFINITY_WEIGHT, PRICE_WEIGHT = 0.6, 4.5, 10.0
 MIN_PRICE_FIT = 0.3
 THRESHOLD_FACTOR = 1.5
-# The prefix of the ranked list that players can reach is broadcast up to this many rows;
-# beyond it the rank join shuffles and adaptive execution splits the hot low ranks.
-MAX_BROADCAST_RANKS = 2_000_000
 
 
 def ranked_buy_list(preds: DataFrame, games: DataFrame) -> DataFrame:
@@ -40,8 +37,7 @@ def ranked_buy_list(preds: DataFrame, games: DataFrame) -> DataFrame:
         catalog, "game_id", "inner")
     score = F.coalesce(F.col("score"), F.lit(-1).cast("decimal(5,2)"))
     order = [F.col("score").desc_nulls_last(), F.col("game_id").asc()]
-    buckets = [(score, False), (F.substring(F.col("game_id"), 1, 2), True)]
-    numbered = ordered_positions(buys.withColumn("__k", F.lit(0)), ["__k"], order, buckets, "r0")
+    numbered = numbered_rows(buys, order, "r0")
     return numbered.select((F.col("r0") + 1).alias("grank"), "game_id", "title", "appid", "score", "reason")
 
 
@@ -58,11 +54,8 @@ def recommendation_candidates(players: DataFrame, known: DataFrame, preds: DataF
              .select("steam_id", (F.lit(pool) + F.coalesce(F.col("e"), F.lit(0))).alias("reach")))
     slots = reach.select("steam_id", F.explode(F.sequence(F.lit(1).cast("bigint"),
                                                           F.col("reach").cast("bigint"))).alias("grank"))
-    farthest = reach.agg(F.max("reach")).collect()[0][0] or 0
-    prefix = ranked.filter(F.col("grank") <= farthest)
-    if farthest <= MAX_BROADCAST_RANKS:
-        prefix = F.broadcast(prefix)
-    paired = slots.join(prefix, "grank", "inner").join(known_apps, ["steam_id", "appid"], "left_anti")
+    # Low ranks are in every player's slots; adaptive execution splits them when they are shuffled.
+    paired = slots.join(ranked, "grank", "inner").join(known_apps, ["steam_id", "appid"], "left_anti")
     w = Window.partitionBy("steam_id").orderBy("grank")
     top = paired.withColumn("cand_rank", F.row_number().over(w)).filter(F.col("cand_rank") <= pool)
     context = latest_price(prices, mean_and_low()).select(
@@ -85,7 +78,7 @@ def recommend(candidates: DataFrame, weights: DataFrame, sensitivity: DataFrame,
     price_sensitivity (steam_id, sensitivity).
     """
     tagged = with_genres(candidates, "title", taxonomy(genre_keywords, LIBRARY_TAXONOMY),
-                         ["steam_id", "cand_rank"], out="title_genres")
+                         out="title_genres")
     rows = (tagged.join(weights.select("steam_id", "weights"), "steam_id", "left")
             .join(sensitivity.select("steam_id", "sensitivity"), "steam_id", "left"))
     w = F.coalesce(F.col("weights"), F.create_map().cast("map<string,double>"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dealscope.functions.series import day_bucket, ordered_positions, series_order
+from dealscope.functions.series import day_bucket, numbered_rows, ordered_positions, series_order
 from dealscope.operators import prices
 from dealscope.sources.schemas import PRICE_HISTORY
 
@@ -79,3 +79,13 @@ def test_one_game_equals_filtered_all_games(skewed):
     all_games = prices.price_trend(skewed).filter(F.col("game_id") == "g3").collect()
     one = prices.price_trend(skewed.filter(F.col("game_id") == "g3")).collect()
     assert all_games == one
+
+
+def test_numbered_rows_follow_the_order_of_the_whole_table(skewed):
+    got = numbered_rows(skewed, [F.col("game_id").desc(), F.col("id").asc()], "nth").collect()
+    want = sorted(sorted(got, key=lambda r: r.id), key=lambda r: r.game_id, reverse=True)
+    assert [r.nth for r in want] == list(range(4000))
+
+
+def test_numbered_rows_of_an_empty_table(skewed):
+    assert numbered_rows(skewed.filter("false"), [F.col("id")], "nth").count() == 0
