@@ -160,7 +160,7 @@ def catalog_health(games: DataFrame, history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("appid").isNull(), F.lit(1))).alias("no_appid"),
         F.count(F.when(F.col("title") == F.col("id"), F.lit(1))).alias("placeholder_title"))
     no_appid = games.filter(F.col("appid").isNull()).select(F.col("id").alias("game_id"))
-    with_hist = history.filter(F.col("appid").isNotNull()).select("game_id")
+    with_hist = history.filter(F.col("appid").isNotNull()).select("game_id").distinct()
     recoverable = no_appid.join(with_hist, on="game_id", how="left_semi").agg(
         F.count(F.lit(1)).alias("recoverable"))
     return _one_row([counts, recoverable],

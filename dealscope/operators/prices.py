@@ -58,11 +58,11 @@ def price_history_range(prices: DataFrame, games: DataFrame, since: str | None =
         rows = rows.filter(F.col("ts") >= ts_literal(since))
     if until is not None:
         rows = rows.filter(F.col("ts") <= ts_literal(until))
+    # Numbering comes first: a join on game_id before it would gather a hot game in one task.
+    numbered = ordered_positions(rows.drop("appid"), ["game_id"], series_order(), day_bucket(),
+                                 "seq0", count_col="n_points")
     catalog = games.select(F.col("id").alias("game_id"), "title", F.col("appid").alias("cat_appid"))
-    rows = rows.drop("appid").join(catalog, on="game_id", how="inner")
-    numbered = ordered_positions(rows, ["game_id"], series_order(), day_bucket(), "seq0",
-                                 count_col="n_points")
-    return numbered.select(
+    return numbered.join(catalog, on="game_id", how="inner").select(
         "game_id", (F.col("seq0") + 1).cast("int").alias("seq"), "ts", "price_usd", "regular_usd",
         "cut_pct", "shop_id", "shop_name", "title", F.col("cat_appid").alias("appid"),
         F.col("n_points").cast("bigint").alias("n_points"))
@@ -196,19 +196,19 @@ def price_histogram(prices: DataFrame, bins: int = 10) -> DataFrame:
     The bin is ``min(floor((p - min) / w), bins - 1)``, so the maximum falls in the last
     bin. Games whose prices are all equal get no rows.
     """
-    p = prices.filter(F.col("price_usd") >= 0).select(
-        "game_id", F.col("price_usd").cast("double").alias("p"))
-    ranges = (p.groupBy("game_id")
-              .agg(F.min("p").alias("lo"), F.max("p").alias("hi"), F.count(F.lit(1)).alias("n"))
+    # The history is reduced to one row per game and distinct price before anything else.
+    seen = (prices.filter(F.col("price_usd") >= 0)
+            .groupBy("game_id", F.col("price_usd").cast("double").alias("p"))
+            .agg(F.count(F.lit(1)).alias("c")))
+    game = Window.partitionBy("game_id")
+    ranged = (seen.select("game_id", "p", "c", F.min("p").over(game).alias("lo"),
+                          F.max("p").over(game).alias("hi"), F.sum("c").over(game).alias("n"))
               .filter(F.col("lo") != F.col("hi"))
               .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))))
-    binned = (p.join(ranges.select("game_id", "lo", "w"), on="game_id", how="inner")
-              .select("game_id", F.least(F.floor((F.col("p") - F.col("lo")) / F.col("w")),
-                                         F.lit(bins - 1)).cast("int").alias("bin"))
-              .groupBy("game_id", "bin").agg(F.count(F.lit(1)).alias("bin_count")))
-    grid = ranges.select("game_id", "lo", "w", "n",
-                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(binned, on=["game_id", "bin"], how="left")
+    own = F.least(F.floor((F.col("p") - F.col("lo")) / F.col("w")), F.lit(bins - 1))
+    out = (ranged.groupBy("game_id", "lo", "w", "n")
+           .agg(F.array(*[F.sum(F.when(own == i, F.col("c"))) for i in range(bins)]).alias("counts"))
+           .select("game_id", "lo", "w", "n", F.posexplode("counts").alias("bin", "bin_count")))
     start = F.col("lo") + F.col("bin") * F.col("w")
     end = F.col("lo") + (F.col("bin") + 1) * F.col("w")
     count = F.coalesce(F.col("bin_count"), F.lit(0)).cast("bigint")
@@ -396,15 +396,25 @@ def price_drop_events(prices: DataFrame) -> DataFrame:
     """Observations whose price fell from the previous observation of the same game (series
     order), with the size of the drop: the starts of price cuts rather than sale rows.
 
-    The previous row is found by joining series positions on (game_id, index), a
-    ``lag`` that needs no per-game window: the join shuffles on (game_id, index), which
-    spreads a hot game over many tasks.
+    Rows are compared within their day; a day's first row is compared with the last row of
+    the game's previous day, so that a hot game is spread over its days.
     """
-    rows = ordered_positions(prices.select("game_id", "id", "ts", "shop_id", "price_usd"),
-                             ["game_id"], series_order(), day_bucket(), "idx")
-    prev = rows.select("game_id", (F.col("idx") + 1).alias("idx"), F.col("ts").alias("prev_ts"),
-                       F.col("price_usd").alias("prev_price"))
-    pairs = rows.join(prev, ["game_id", "idx"], "inner").filter(F.col("price_usd") < F.col("prev_price"))
+    day = Window.partitionBy("game_id", "day")
+    in_day = day.orderBy(*series_order())
+    seen = F.struct("ts", "price_usd")
+    rows = (prices.select("game_id", "id", "ts", "shop_id", "price_usd", F.to_date("ts").alias("day"))
+            .select("game_id", "day", "ts", "price_usd", F.row_number().over(in_day).alias("nth"),
+                    F.count(F.lit(1)).over(day).alias("day_rows"), F.lag(seen).over(in_day).alias("prev")))
+    series = Window.partitionBy("game_id").orderBy("day")
+    earlier = F.sum("day_rows").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    days = rows.filter(F.col("nth") == F.col("day_rows")).select(
+        "game_id", "day", F.coalesce(earlier, F.lit(0)).alias("earlier"),
+        F.lag(seen).over(series).alias("prev_day"))
+    prev = F.coalesce("prev", "prev_day")
+    pairs = rows.join(days, ["game_id", "day"]).select(
+        "game_id", (F.col("earlier") + F.col("nth") - 1).cast("int").alias("idx"), "ts", "price_usd",
+        prev["ts"].alias("prev_ts"), prev["price_usd"].alias("prev_price"),
+    ).filter(F.col("price_usd") < F.col("prev_price"))
     drop = F.col("prev_price") - F.col("price_usd")
     return pairs.select(
         "game_id", "idx", "ts", "prev_ts", "prev_price", "price_usd", drop.alias("drop_usd"),
