@@ -2,8 +2,8 @@
 
 Samples are features of history prefixes: for a game with n primary rows, the prefixes
 of length n, n-2, n-4, n-6 and n-8. Every row except a game's last nine belongs to all
-five prefixes, so those rows are aggregated once per game and only the last nine rows
-of each game are expanded per prefix; the work stays linear in the history.
+five prefixes. One pass sums up each game and day, with the day's last nine rows apart; the
+prefixes are put together from these sums.
 
 The model is an MLlib ``Pipeline``: ``VectorAssembler`` over the ten features,
 ``StandardScaler`` (mean and deviation) and ``GBTRegressor``. The hold-out split hashes
@@ -17,11 +17,12 @@ import datetime as _dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF, round_even, ts_literal, whole_days
-from dealscope.functions.series import day_bucket, ordered_positions, series_order
+from dealscope.functions.series import series_order
 from dealscope.operators.scoring import (DAYS_CAP, FEATURES, FRESH_LOW_DAYS, reason_of,
                                          rule_scores, series_endpoints, signal_of)
 
@@ -33,55 +34,57 @@ MIN_SAMPLES = 20
 TAIL = PREFIX_STRIDE * (PREFIX_STEPS - 1) + 1   # rows not shared by all prefixes
 
 
-def _positions(prices: DataFrame) -> DataFrame:
-    """Series position of every row, and position among rows with price > 0."""
-    rows = prices.select("game_id", "id", "ts", "shop_id", "price_usd",
-                         F.coalesce(F.col("cut_pct"), F.lit(0)).alias("cut"))
-    positive = ordered_positions(rows.filter(F.col("price_usd") > 0), ["game_id"], series_order(),
-                                 day_bucket(), "ppos")
-    rest = rows.filter(~(F.col("price_usd") > 0)).withColumn("ppos", F.lit(None).cast("int"))
-    return ordered_positions(positive.unionByName(rest), ["game_id"], series_order(), day_bucket(),
-                             "pos", count_col="n")
-
-
-def _sums() -> list[Column]:
-    cents = (F.col("price_usd") * 100).cast("decimal(12,0)")
-    pos_ok = F.col("ppos").isNotNull()
-    return [
+def _parts(prices: DataFrame) -> DataFrame:
+    """Each game and day in parts: its last ``TAIL`` rows one by one, and all before them.
+
+    Per part: ``rows``, ``sales``, ``last_sale``, the count ``m`` of prices above 0, their sum
+    ``sp`` in cents and ``sip``, the sum of each one's index in the part times its cents.
+    """
+    day = Window.partitionBy("game_id", "day")
+    in_day = day.orderBy(*series_order())
+    positive = F.col("price_usd") > 0
+    later = F.count(F.lit(1)).over(day) - F.row_number().over(in_day)
+    rows = prices.select(
+        "game_id", F.to_date("ts").alias("day"), "id", "ts", "shop_id", "price_usd",
+        F.coalesce(F.col("cut_pct"), F.lit(0)).alias("cut"),
+        F.when(positive, (F.col("price_usd") * 100).cast("decimal(12,0)")).alias("cents"),
+    ).select("*", F.least(later, F.lit(TAIL)).alias("part"),
+             F.count("cents").over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("i"))
+    index = F.when(F.col("part") == TAIL, F.col("i")).otherwise(F.lit(0)).cast("decimal(20,0)")
+    return rows.groupBy("game_id", "day", "part").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("cut") > 0, F.lit(1))).alias("sales"),
         F.max(F.when(F.col("cut") > 0, F.col("ts"))).alias("last_sale"),
-        F.count(F.when(pos_ok, F.lit(1))).alias("m"),
-        F.coalesce(F.sum(F.when(pos_ok, cents)), F.lit(0)).cast("decimal(38,0)").alias("sp"),
-        F.coalesce(F.sum(F.when(pos_ok, F.col("ppos").cast("decimal(20,0)") * cents)), F.lit(0))
-         .cast("decimal(38,0)").alias("sip"),
-    ]
+        F.count("cents").alias("m"),
+        F.coalesce(F.sum("cents"), F.lit(0)).cast("decimal(38,0)").alias("sp"),
+        F.coalesce(F.sum(index * F.col("cents")), F.lit(0)).cast("decimal(38,0)").alias("sip"),
+        F.max("cut").alias("cut"), F.max("price_usd").alias("price_usd"))
 
 
 def prefix_aggregates(prices: DataFrame) -> DataFrame:
     """Per (game_id, prefix_len): rows, sale rows, last sale time, positive-price count and
     exact sums for the slope, plus the prefix's last cut and price."""
-    rows = _positions(prices)
-    base = (rows.filter(F.col("pos") < F.col("n") - TAIL).groupBy("game_id").agg(*_sums()))
-    tail = rows.filter(F.col("pos") >= F.col("n") - TAIL).withColumn(
-        "k", F.explode(F.sequence(F.lit(0), F.least(F.lit(PREFIX_STEPS - 1),
-                                                     F.floor((F.col("n") - F.col("pos") - 1) / PREFIX_STRIDE)
-                                                     .cast("int")))))
-    tail = tail.withColumn("prefix_len", (F.col("n") - PREFIX_STRIDE * F.col("k")).cast("int"))
-    tail_agg = tail.groupBy("game_id", "prefix_len").agg(
-        *_sums(), F.max(F.struct("pos", "cut", "price_usd")).alias("last"))
-    b = base.select("game_id", *[F.col(c).alias("b_" + c) for c in ["rows", "sales", "last_sale", "m", "sp", "sip"]])
-    joined = tail_agg.join(b, "game_id", "left")
-
-    def plus(c: str) -> Column:
-        return F.col(c) + F.coalesce(F.col("b_" + c), F.lit(0))
-
-    return joined.filter(F.col("prefix_len") >= MIN_PREFIX).select(
-        "game_id", "prefix_len", plus("rows").alias("rows"), plus("sales").alias("sales"),
-        F.greatest(F.col("last_sale"), F.col("b_last_sale")).alias("last_sale"),
-        plus("m").alias("m"), (F.col("sp") + F.coalesce(F.col("b_sp"), F.lit(0))).alias("sp"),
-        (F.col("sip") + F.coalesce(F.col("b_sip"), F.lit(0))).alias("sip"),
-        F.col("last.cut").alias("last_cut"), F.col("last.price_usd").alias("last_price"))
+    game = Window.partitionBy("game_id")
+    so_far = game.orderBy("day", F.col("part").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = _parts(prices).select(
+        "*", (F.sum("m").over(so_far) - F.col("m")).cast("decimal(20,0)").alias("m_before"),
+        (F.sum("rows").over(game) - F.sum("rows").over(so_far)).alias("after"))
+    # A row with ``after`` later ones is in the prefixes that leave out no more than those.
+    deepest = F.least(F.floor(F.col("after") / PREFIX_STRIDE), F.lit(PREFIX_STEPS - 1)).cast("int")
+
+    def total(sip: Column) -> list[Column]:
+        return [*[F.sum(c).cast(t).alias(c) for c, t in (
+                    ("rows", "bigint"), ("sales", "bigint"), ("m", "bigint"), ("sp", "decimal(38,0)"))],
+                F.sum(sip).cast("decimal(38,0)").alias("sip"), F.max("last_sale").alias("last_sale")]
+
+    by_depth = placed.groupBy("game_id", deepest.alias("depth")).agg(
+        *total(F.col("sip") + F.col("m_before") * F.col("sp")),
+        F.min(F.struct("after", "cut", "price_usd")).alias("last"))
+    prefixes = by_depth.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("depth")))).groupBy(
+        "game_id", "k").agg(*total(F.col("sip")), F.min("last").alias("last"))
+    return prefixes.filter(F.col("rows") >= MIN_PREFIX).select(
+        "game_id", F.col("rows").cast("int").alias("prefix_len"), "rows", "sales", "last_sale",
+        "m", "sp", "sip", F.col("last.cut").alias("last_cut"), F.col("last.price_usd").alias("last_price"))
 
 
 def _slope(m: Column, sp: Column, sip: Column, min_rows: int = 5) -> Column:
@@ -97,9 +100,8 @@ def training_set(history: DataFrame, prices: DataFrame,
     history's maximum discount). ``history`` is all shops; ``prices`` the primary rows."""
     eligible = (history.groupBy("game_id").agg(F.count(F.lit(1)).alias("all_rows"))
                 .filter(F.col("all_rows") >= MIN_HISTORY_ROWS).select("game_id"))
-    scoped = prices.join(eligible, "game_id", "left_semi")
-    prefixes = prefix_aggregates(scoped)
-    stats = series_endpoints(scoped, with_stats=True).drop("last_price", "last_cut", "last_sale_ts")
+    prefixes = prefix_aggregates(prices)
+    stats = series_endpoints(prices, with_stats=True).drop("last_price", "last_cut", "last_sale_ts")
     now = ts_literal(as_of)
     since_low = F.greatest(whole_days(now, F.col("low_ts")), F.lit(0))
     days_low = F.least(F.when(since_low == 0, F.lit(FRESH_LOW_DAYS)).otherwise(since_low), F.lit(DAYS_CAP))
@@ -107,7 +109,7 @@ def training_set(history: DataFrame, prices: DataFrame,
         F.least(whole_days(now, F.col("last_sale")), F.lit(DAYS_CAP)))
     last_price = F.col("last_price").cast("double")
     ratio = F.when(F.col("avg_price") == 0, F.lit(1.0)).otherwise(round_even(last_price / F.col("avg_price"), 4))
-    rows = prefixes.join(stats, "game_id")
+    rows = prefixes.join(stats, "game_id").join(eligible, "game_id", "left_semi")
     return rows.select(
         "game_id", "prefix_len",
         F.col("last_cut").cast("int").alias("current_discount_pct"),
@@ -178,13 +180,15 @@ def train_model(samples: DataFrame, path: str, rounds: int = 200, seed: int = 42
 
 
 def load_model(spark: SparkSession, path: str | None) -> PipelineModel | None:
-    """The saved pipeline at ``path``, or None when there is none or it cannot be read."""
+    """The saved pipeline at ``path``, or None when there is none. Other faults are raised."""
     if not path:
         return None
     try:
         return PipelineModel.load(path)
-    except Exception:  # a missing or unreadable model means rule scores are used
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def model_scores(features: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -194,7 +198,7 @@ def model_scores(features: DataFrame, model: PipelineModel | None) -> DataFrame:
         return rule_scores(features)
     try:
         predicted = model.transform(features)
-    except Exception:  # a model that cannot be applied falls back to the rules
+    except (AnalysisException, IllegalArgumentException):  # made for other columns
         return rule_scores(features)
     clamped = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(100.0))
     out = predicted.withColumn("__s", clamped)

@@ -1,8 +1,8 @@
 """Jobs: training samples, model training, evaluation and model scores.
 
 Training 200 boosting rounds is the expensive step, so within one session the model
-for a given table folder and ``as_of`` is trained once, saved under the shared working
-folder, and reloaded by the evaluation and scoring jobs. The hold-out split is a seeded
+for the same samples is trained once, saved under the shared working folder, and reloaded
+by the evaluation and scoring jobs. The hold-out split is a seeded
 hash of the sample key, so the reloaded model is evaluated on exactly the samples it
 never saw.
 """
@@ -31,13 +31,20 @@ def training_set(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF) ->
     return training.training_set(Tables(spark, base).price_history, primary_prices(spark, base), as_of)
 
 
-def _train(spark: SparkSession, base: str, as_of: AsOf, rounds: int,
+def _samples(spark: SparkSession, base: str, as_of: AsOf) -> DataFrame:
+    """The samples, computed once and kept in the checkpoint folder."""
+    work_dir(spark)
+    return training_set(spark, base, as_of).checkpoint()
+
+
+def _train(spark: SparkSession, samples: DataFrame, rounds: int,
            path: str | None = None) -> tuple[str, list]:
-    key = (spark.sparkContext.applicationId, base, str(as_of), rounds)
+    content = samples.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*samples.columns).cast("decimal(38,0)")))
+    key = (spark.sparkContext.applicationId, *content.first(), rounds)
     if path is None and key in _TRAINED:
         return _TRAINED[key]
     target = path or os.path.join(work_dir(spark), "models", uuid.uuid4().hex)
-    report, _, _ = training.train_model(training_set(spark, base, as_of), target, rounds)
+    report, _, _ = training.train_model(samples, target, rounds)
     result = (target, report.collect())
     if path is None:
         _TRAINED[key] = result
@@ -47,16 +54,17 @@ def _train(spark: SparkSession, base: str, as_of: AsOf, rounds: int,
 def train_buy_timing_model(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                            path: str | None = None, rounds: int = 200) -> DataFrame:
     """Build samples, fit and save the model; report hold-out error in one row."""
-    _, rows = _train(spark, base, as_of, rounds, path)
+    _, rows = _train(spark, _samples(spark, base, as_of), rounds, path)
     return spark.createDataFrame(rows, "status string, n_train bigint, n_test bigint, mae double, r2 double")
 
 
 def evaluate_model(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                    rounds: int = 200) -> DataFrame:
     """Hold-out n, MAE and R squared of the trained model."""
-    path, _ = _train(spark, base, as_of, rounds)
+    samples = _samples(spark, base, as_of)
+    path, _ = _train(spark, samples, rounds)
     model = training.load_model(spark, path)
-    held = training_set(spark, base, as_of).filter(training.split_flag())
+    held = samples.filter(training.split_flag())
     if model is None:
         return spark.createDataFrame([], "n bigint, mae double, r2 double")
     return training.evaluate_model(model.transform(held).select("label", "prediction"))
@@ -67,7 +75,7 @@ def model_scores(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
     """Score every game's features with the saved model (the session's trained model when
     no path is given); rule scores when the model is missing or unusable."""
     if model_path is None:
-        model_path, _ = _train(spark, base, as_of, rounds)
+        model_path, _ = _train(spark, _samples(spark, base, as_of), rounds)
     features = scoring.price_features(primary_prices(spark, base), as_of)
     return training.model_scores(features, training.load_model(spark, model_path))
 
@@ -75,7 +83,7 @@ def model_scores(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
 def baseline_mae(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """MAE of predicting the training mean for every hold-out sample (the bar a model
     must beat)."""
-    samples = training_set(spark, base, as_of).withColumn("__test", training.split_flag())
+    samples = _samples(spark, base, as_of).withColumn("__test", training.split_flag())
     mean = samples.filter(~F.col("__test")).agg(F.avg("label").alias("m")).withColumn("__one", F.lit(0))
     held = samples.filter(F.col("__test")).withColumn("__one", F.lit(0))
     return (held.join(F.broadcast(mean), "__one", "inner")
