@@ -19,6 +19,8 @@ from dealscope.functions.expr import (DEFAULT_AS_OF, PRIMARY_SHOP_ID, PRIMARY_SH
 from dealscope.functions.series import numbered_rows
 
 PRICE_KEY = ["game_id", "ts", "shop_key"]
+#: The order of price rows among landed responses.
+ARRIVAL = ["response_id", "entry_pos"]
 APPENDED_PRICE_COLUMNS = ["game_id", "appid", "ts", "price_usd", "regular_usd", "cut_pct",
                           "shop_id", "shop_name"]
 
@@ -50,7 +52,7 @@ def first_new_prices(history: DataFrame, batch: DataFrame,
     """Rows of ``batch`` whose key (game_id, ts, shop_id with NULL as -1) is neither
     stored nor taken by an earlier batch row; NULL shop ids become -1 and rows without
     game, time or price are dropped. ``order`` is the batch's arrival order."""
-    order = order or ["response_id", "entry_pos"]
+    order = order or ARRIVAL
     rows = (batch.filter(F.col("game_id").isNotNull() & F.col("ts").isNotNull()
                          & F.col("price_usd").isNotNull())
             .withColumn("shop_id", shop_order("shop_id")).withColumn("shop_key", F.col("shop_id")))
@@ -64,6 +66,24 @@ def first_new_prices(history: DataFrame, batch: DataFrame,
     return new.select(*APPENDED_PRICE_COLUMNS, *order)
 
 
+def first_arrivals(streamed: DataFrame) -> DataFrame:
+    """Of streamed price rows with the same game, time and shop, the first to have arrived."""
+    key = ["game_id", "ts", "shop_id"]
+    rest = [c for c in streamed.columns if c not in key and c not in ARRIVAL]
+    first = streamed.groupBy(*key).agg(F.min(F.struct(*ARRIVAL, *rest)).alias("r"))
+    return first.select(*key, "r.*")
+
+
+def earlier_than_streamed(rows: DataFrame, streamed: DataFrame) -> DataFrame:
+    """``rows`` without those whose key a streamed row of the same or an earlier place has."""
+    known = streamed.groupBy(F.col("game_id").alias("k_game"), F.col("ts").alias("k_ts"),
+                             F.col("shop_id").alias("k_shop")).agg(
+        F.min(F.struct(*ARRIVAL)).alias("k_arrival"))
+    return rows.join(known, (F.col("game_id") == F.col("k_game")) & (F.col("ts") == F.col("k_ts"))
+                     & (F.col("shop_id") == F.col("k_shop"))
+                     & (F.col("k_arrival") <= F.struct(*ARRIVAL)), "left_anti")
+
+
 def with_new_ids(rows: DataFrame, history: DataFrame, order: list[str]) -> DataFrame:
     """Assign price-history ids above the stored maximum, in arrival order."""
     top = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]

@@ -7,6 +7,9 @@ order gives the write order; a folder counts only once Spark's ``_SUCCESS`` mark
 exists, so a failed write is never read. A snapshot is always written to a new folder,
 never over a path being read. Listing goes through Hadoop's FileSystem, so the root can
 be any storage the cluster mounts (the ``spark.checkpoint.dir`` folder by default).
+
+Price rows that a stream appends keep their place in the order of responses. Where two have
+the same key, reading leaves out the later one; the next snapshot is then free of it.
 """
 
 from __future__ import annotations
@@ -14,13 +17,18 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealscope.operators.merges import first_arrivals
 from dealscope.session import work_dir
 from dealscope.sources.schemas import TABLES
 from dealscope.sources.tables import read_table, table_path
 
+#: Part of the name of folders that a stream appended.
+STREAMED = "-append-streamed-"
+
 
 def list_children(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
     """(name, finished) of each entry under ``root`` on any Hadoop file system; finished
@@ -60,13 +68,37 @@ class TableStore:
             return [os.path.join(self.root, name, n) for n in chosen]
         return [table_path(self.base, name)] + [os.path.join(self.root, name, n) for n in folders]
 
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        streamed = [p for p in paths if STREAMED in os.path.basename(p)]
+        if not streamed:
+            return read_table(self.spark, paths, name)
+        rows = first_arrivals(self.spark.read.parquet(*streamed)).select(*TABLES[name].names)
+        rest = [p for p in paths if p not in streamed]
+        return read_table(self.spark, rest, name).unionByName(rows) if rest else rows
+
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.paths(name), name)
+        return self._read(name, self.paths(name))
+
+    def appended(self, name: str) -> DataFrame | None:
+        """The rows added to the table since its last snapshot, None without any."""
+        paths = [p for p in self.paths(name) if "-append-" in os.path.basename(p)]
+        return self._read(name, paths) if paths else None
+
+    def streamed_arrivals(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """The table without the rows that streams appended, and those with their arrival."""
+        paths = self.paths(name)
+        streamed = [p for p in paths if STREAMED in os.path.basename(p)]
+        rest = read_table(self.spark, [p for p in paths if p not in streamed], name)
+        return rest, self.spark.read.parquet(*streamed) if streamed else None
+
+    def append_streamed(self, name: str, df: DataFrame, arrival: list[str]) -> None:
+        """Add rows that an earlier response may still replace."""
+        self._write(name, df, STREAMED.strip("-"), arrival)
 
-    def _write(self, name: str, df: DataFrame, kind: str) -> str:
+    def _write(self, name: str, df: DataFrame, kind: str, extra: Sequence[str] = ()) -> str:
         folder = os.path.join(self.root, name, f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}")
         cols = [f.name for f in TABLES[name].fields]
-        df.select(*cols).write.mode("errorifexists").parquet(folder)
+        df.select(*cols, *extra).write.mode("errorifexists").parquet(folder)
         return folder
 
     def write_snapshot(self, name: str, df: DataFrame) -> DataFrame:

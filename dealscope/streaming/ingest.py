@@ -4,6 +4,8 @@ Ingest reads landed responses as a stream and, per micro-batch, parses the price
 payloads and appends rows whose key (game_id, ts, shop_id with NULL as -1) is not yet
 stored. No watermark is used: backfilled observations of any age are accepted, and
 duplicates are removed against the stored table rather than against streaming state.
+Of streamed rows with the same key the one of the lowest response counts, whatever the
+order in which files are delivered; rows stored before always stay.
 A replayed micro-batch finds its rows already stored and appends nothing, so a restart
 after a failure neither loses nor repeats rows.
 
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF
+from dealscope.operators import merges
 from dealscope.operators.merges import APPENDED_PRICE_COLUMNS
 from dealscope.plans.store import TableStore
-from dealscope.plans.sync import _store_scores, append_price_rows
+from dealscope.plans.sync import _store_scores
 from dealscope.sources import payloads as parse
 from dealscope.sources.schemas import LANDED_RESPONSES, PRICE_HISTORY
 
@@ -37,7 +40,12 @@ def run_price_ingest(spark: SparkSession, source: str, store: TableStore, checkp
     stream = reader.parquet(source).filter(F.col("feed") == "price_history")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        append_price_rows(store, parse.parse_price_payloads(batch), ["response_id", "entry_pos"])
+        stored, streamed = store.streamed_arrivals("price_history")
+        new = merges.first_new_prices(stored, parse.parse_price_payloads(batch))
+        if streamed is not None:
+            new = merges.earlier_than_streamed(new, streamed)
+        numbered = merges.with_new_ids(new, store.read("price_history"), merges.ARRIVAL)
+        store.append_streamed("price_history", numbered, merges.ARRIVAL)
 
     query = (stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -46,11 +54,10 @@ def run_price_ingest(spark: SparkSession, source: str, store: TableStore, checkp
 
 def appended_rows(store: TableStore) -> DataFrame:
     """Every price row the store appended on top of the base table."""
-    spark = store.spark
-    folders = [p for p in store.paths("price_history") if "-append-" in os.path.basename(p)]
-    if not folders:
-        return spark.createDataFrame([], PRICE_HISTORY).select(*APPENDED_PRICE_COLUMNS)
-    return spark.read.schema(PRICE_HISTORY).parquet(*folders).select(*APPENDED_PRICE_COLUMNS)
+    rows = store.appended("price_history")
+    if rows is None:
+        rows = store.spark.createDataFrame([], PRICE_HISTORY)
+    return rows.select(*APPENDED_PRICE_COLUMNS)
 
 
 def run_rescore(spark: SparkSession, store: TableStore, checkpoint: str,

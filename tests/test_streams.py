@@ -138,3 +138,20 @@ def test_cooldown_places_checks_that_come_a_month_late(spark):
         runs.append(sorted((r.ts.astimezone(dt.timezone.utc) - start) / dt.timedelta(days=1)
                            for r in found.collect()))
     assert runs == [[1.0, 40.0], [0.5, 40.0], [0.5, 1.6, 40.0]]
+
+
+def test_ingest_does_not_depend_on_the_order_of_delivery(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="ingest-reverse-")
+    landed = Tables(spark, sf0001).landed_responses.filter("feed = 'price_history'")
+    # Made-up conflict: each response comes once more, later in order, with other prices.
+    again = landed.withColumn("response_id", F.col("response_id") + 1_000_000).withColumn(
+        "body", F.regexp_replace("body", r'"amount": ?[0-9.]+', '"amount": 1.23'))
+    assert again.join(landed, "body", "left_anti").count() > 0
+    store = TableStore(spark, sf0001, os.path.join(work, "store"))
+    for number, part in enumerate([again, landed, again]):
+        part.coalesce(1).write.parquet(f"{work}/in/part-{number}")
+        ingest.run_price_ingest(spark, f"{work}/in/*", store, f"{work}/checkpoint")
+    got = sorted((tuple(r) for r in ingest.appended_rows(store).collect()), key=_key)
+    batch = sync.append_prices(spark, sf0001, os.path.join(work, "batch"))
+    assert got == sorted((tuple(r) for r in batch.collect()), key=_key) and got
+    assert store.read("price_history").groupBy("id").count().filter("count > 1").isEmpty()
