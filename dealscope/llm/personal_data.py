@@ -16,6 +16,15 @@ CONTEXT = 40
 #: Spans below this score are dropped, except those of the basic kinds.
 MIN_SCORE = 0.6
 
+#: Characters of a bank account number by country; other countries' may have any length.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+_ACCOUNT_REST = r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -32,13 +41,34 @@ def _mod97(found: Column) -> Column:
         c == "", rest).otherwise((rest * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97))
 
 
+def _account(text: Column) -> Column:
+    """The bank account number that ``text`` begins with, or null.
+
+    Capital words and numbers may follow it after a space, so each end of a word is tried.
+    Where several are right, which a known length rules out, the last one counts.
+    """
+    words = F.split(F.regexp_extract(text, "^[A-Z]{2}[0-9]{2}" + _ACCOUNT_REST, 0), " ")
+    lengths = F.create_map(*[F.lit(x) for length, countries in ACCOUNT_LENGTHS.items()
+                             for country in countries.split() for x in (country, length)])
+
+    def right(found: Column) -> Column:
+        length = F.length(F.replace(found, F.lit(" ")))
+        known = F.try_element_at(lengths, F.substring(found, 1, 2))
+        return (length >= 15) & (length == F.coalesce(known, length)) & (_mod97(found) == 1)
+
+    ends = F.transform(F.sequence(F.lit(1), F.size(words)),
+                       lambda n: F.array_join(F.slice(words, 1, n), " "))
+    return F.try_element_at(F.filter(ends, right), F.lit(-1))
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
 
     ``hint``: a pattern without which a text has no such data, cheap to look for. ``score``:
     that of a confirmed span without context words. ``context``: words that raise it.
-    ``basic`` spans are kept whatever their score.
+    ``basic`` spans are kept whatever their score. ``whole``: for a pattern that finds only
+    where spans begin, the span at the start of a text, or null.
     """
 
     name: str
@@ -48,6 +78,7 @@ class Kind:
     score: float
     context: str
     basic: bool = True
+    whole: object = None
 
 
 # The patterns start only where a match can start and never give back what they have taken, so
@@ -67,14 +98,34 @@ KINDS = (
          r"\+[0-9][ ().0-9-]+[0-9]",
          lambda x: F.length(_digits(x)).between(9, 15), 0.7, "phone|call|tel|mobile"),
     Kind("iban", "",
-         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-         lambda x: _mod97(x) == 1, 0.9, "iban|account|bank", basic=False),
+         rf"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?={_ACCOUNT_REST})",
+         lambda x: F.lit(True), 0.9, "iban|account|bank", basic=False, whole=_account),
     Kind("national_id", "-",
          r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda x: ~x.rlike("^(000|666|9)|-00-|-0000$"), 0.4, "ssn|social security", basic=False),
 )
 
 
+#: Characters that the longest span of a kind with ``whole`` can have, and the one after it.
+_WHOLE = 65
+
+
+def _completed(text: Column, begun: Column, kind: Kind, empty: Column) -> Column:
+    """The whole spans that begin at those of ``begun``, without any that begins in another."""
+    def whole(span: Column) -> Column:
+        found = kind.whole(F.substring(text, span["start"] + 1, F.lit(_WHOLE)))
+        return F.struct(span["start"].alias("start"), found.alias("found"))
+
+    def follow(spans: Column, span: Column) -> Column:
+        free = span["start"] >= F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0))
+        end = span["start"] + F.length(span["found"])
+        return F.when(span["found"].isNotNull() & free, F.concat(spans, F.array(F.struct(
+            span["start"].alias("start"), end.alias("end"), span["found"].alias("found"))))
+        ).otherwise(spans)
+
+    return F.aggregate(F.transform(begun, whole), empty, follow)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, each with its start, end and score."""
     pattern = F.lit(kind.pattern)
@@ -93,6 +144,8 @@ def _spans(text: Column, kind: Kind) -> Column:
     empty = F.lit([]).cast("array<struct<start:int,end:int,found:string>>")
     placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), follow,
                          lambda state: state["spans"])
+    if kind.whole:
+        placed = _completed(text, placed, kind, empty)
 
     def scored(span: Column) -> Column:
         begin = F.greatest(span["start"] - CONTEXT, F.lit(0))

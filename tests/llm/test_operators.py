@@ -251,3 +251,16 @@ def test_personal_data_matches_the_plain_patterns(spark):
     assert [(f.kind, f.start, f.end) for f in found[11] if f.kind == "iban"] == [("iban", 5, 32)]
     # Context words decide about numbers that no checksum confirms.
     assert [f.kind for f in found[12]] == ["national_id"] and found[13] == []
+
+
+def test_account_numbers_end_where_other_words_follow(spark):
+    # Published sample numbers in made-up texts; ZZ is no country.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    unknown = "ZZ33 1234 5678 9012 345"
+    cases = {f"{british} BIC NWBKGB2L": [british], f"{british} {german} 100 EUR": [british, german],
+             f"REF AB12 {british} 7": [british], f"{german.replace(' ', '')} BIC X": [german.replace(" ", "")],
+             f"{unknown} BIC": [unknown], f"{british}1 BIC": [], "GB82 WEST 1234 5698 7654 33 BIC": []}
+    table = spark.createDataFrame(list(enumerate(cases)), SCHEMA)
+    found = {r.doc_id: r.findings for r in personal_data.find_personal_data(table).collect()}
+    for number, (text, want) in enumerate(cases.items()):
+        assert [text[f.start:f.end] for f in found[number] if f.kind == "iban"] == want, text
