@@ -2,8 +2,10 @@
 
 Each paragraph gives points for its length and commas to the elements around it, fewer the
 further out they are. An element's points are discounted by the share of its text that
-stands in links. The best element is the article's container; siblings that look like
-parts of the article are kept with it.
+stands in links. The article element around the best element is the article's container.
+On pages without one it is the smallest element around the best that leaves no text out but
+links, within the page's main element if that is marked. All of the container is kept except
+parts marked as menus, adverts, comments and the like, and links alone before its first text.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ DROPPED = frozenset("""script style textarea title noscript template iframe nav
 BLOCKS = frozenset("""html body p div h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td
     th blockquote pre section article main header footer aside nav form fieldset figure figcaption
     address hr details summary center dialog menu caption""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are scored: blocks and the page.
+HOLDERS = BLOCKS | {"#page"}
 #: Words in a class, id or role that mark other parts of a page than the article.
 OTHER_PARTS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment
     comments complementary contentinfo cookie cookies consent disqus footer header masthead menu modal
@@ -55,7 +60,7 @@ class Element:
     points: float = 0.0
     length: int = 0
     linked: int = 0
-    links: int = 0
+    texts: int = 0
 
     @property
     def link_share(self) -> float:
@@ -74,12 +79,16 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text between two block boundaries, and the element that holds it."""
+    """A run of text between two block boundaries, and the element that holds it.
+
+    ``own``: it has words outside links, or is a heading.
+    """
 
     element: Element
     parts: list[str] = field(default_factory=list)
     text: str = ""
     linked: int = 0
+    own: bool = False
 
 
 def _other_part(tag: str, attributes: str, parent: Element) -> bool:
@@ -105,6 +114,8 @@ def parse(page: str) -> list[Block]:
             blocks[-1].parts.append(text)
             if link:
                 blocks[-1].linked += len("".join(text.split()))
+            elif not blocks[-1].own:
+                blocks[-1].own = any(map(str.isalnum, text))
 
     at = 0
     while found := _TOKEN.search(page, at):
@@ -143,12 +154,12 @@ def parse(page: str) -> list[Block]:
             current = Element(tag, current, current.dropped or _other_part(tag, found[3], current))
         if tag == "a":
             link += 1
-            current.parent.links += 1
         if tag in BLOCKS:
             blocks.append(Block(current))
     add(html.unescape(page[at:]))
     for block in blocks:
         block.text = " ".join("".join(block.parts).split())
+        block.own |= block.element.tag in HEADINGS
     return [b for b in blocks if b.text and not b.element.dropped]
 
 
@@ -159,34 +170,38 @@ def main_text(page: str | None) -> str:
         return ""
     for block in blocks:
         points = 1 + block.text.count(",") + min(len(block.text) / 100, 3)
-        if block.element.tag in ("li", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6"):
+        if block.element.tag in HEADINGS | {"li", "td", "th"}:
             points /= 2
-        holders = [e for e in block.element.around() if e.tag in BLOCKS or e.tag == "#page"]
+        holders = [e for e in block.element.around() if e.tag in HOLDERS]
         for level, element in enumerate(holders):
             element.length += len(block.text)
             element.linked += block.linked
+            element.texts += block.own
             if level:
                 element.points += points / (1, 2, 3 * level)[min(level, 3) - 1]
     elements = {id(e): e for b in blocks for e in b.element.around()}
     best = max(elements.values(), key=lambda e: e.score)
-    # An article element around the best container states where the article ends.
-    best = next((e for e in best.around() if e.tag == "article"), best)
-    least = best.score / 5
+    article = next((e for e in best.around() if e.tag == "article"), None)
+    if not article:
+        texts = sum(b.own for b in blocks)
+        whole = next(e for e in best.around() if e.tag == "main" or e.tag in HOLDERS and e.texts == texts)
+        inside = [b for b in blocks if not texts or any(e is whole for e in b.element.around())]
+        first = next((i for i, b in enumerate(inside) if b.own), 0)
+        return "\n\n".join(b.text for b in inside[first:])
+    least = article.score / 5
 
     def kept(block: Block) -> bool:
         inner = None
         for element in block.element.around():
-            if element is best:
+            if element is article:
                 return True
-            if element.links > 2 and element.link_share > 0.6:
-                return False  # a list of links
-            if element.parent is best.parent and best.parent:
+            if element.parent is article.parent:
                 inner = element
         if inner is None:
             return False
-        if inner.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"):
+        if inner.tag in HEADINGS | {"p", "blockquote", "pre"}:
             return inner.link_share < 0.25
-        return inner.tag == best.tag and inner.score >= least and inner.link_share < 0.25
+        return inner.tag == "article" and inner.score >= least and inner.link_share < 0.25
 
     return "\n\n".join(b.text for b in blocks if kept(b))
 

@@ -126,3 +126,25 @@ def test_pages_give_the_article_alone(spark):
            "Second one 1 < 2, a < b. more\n\nitem",
         2: "", 3: "", 4: "no tags", 5: "", 6: "a\n\nb & c", 7: "deep"}
     assert extraction.extract_text(pages.limit(0)).count() == 0
+
+
+def test_every_part_of_an_article_is_kept():
+    long = "<p>" + "A long section, with many words, and commas, too. " * 20 + "</p>"
+    links = "".join(f"<a href={i}>Source number {i}</a> " for i in range(5))
+    parts = [f"<div><h2>One</h2>{long * 3}</div>", "<ul><li>an item</ul>", "<table><tr><td>a cell</table>",
+             "<figure><figcaption>a caption</figcaption></figure>", "<div><p>In short: yes.</p></div>",
+             f"<p>See {links}</p>", f"<div><p>{links}</p></div>"]
+    other = "<div class=comments><p>Nice, very nice, thanks.</p></div><nav>Menu</nav><div class=ad>Buy</div>"
+    menu = "<ul><li><a href=1>Home</a><li><a href=2>News</a></ul>"
+    texts = ["an item", "a cell", "a caption", "In short: yes.", "See Source number 0"]
+    for page in (f"<body>{menu}<div>{''.join(parts)}{other}</div></body>",
+                 f"<body>{menu}{''.join(parts)}{other}</body>",
+                 f"<body>{menu}<div>{parts[0]}</div><section>{''.join(parts[1:])}</section>{other}</body>",
+                 f"<body>{menu}<article>{''.join(parts)}{other}</article></body>",
+                 f"<body>{menu}<p>Slogan of the site<main>{''.join(parts)}{other}</main></body>"):
+        found = extraction.main_text(page)
+        assert found.startswith("One\n\nA long") and found.endswith("4\n\nSource number 0 Source number 1 "
+                                                                    "Source number 2 Source number 3 Source number 4")
+        assert all(t in found for t in texts)
+        assert not any(t in found for t in ("Nice", "Menu", "Buy", "Home", "Slogan"))
+    assert extraction.main_text("<p><a href=1>One</a></p><p><a href=2>Two</a></p>") == "One\n\nTwo"
