@@ -35,8 +35,9 @@ NOISE = 128
 #: Different combinations of context and word in one training step.
 STEP = 2048
 RATE = 0.05
-#: Documents from which the driver learns the model that all tasks start from.
-FIRST_DOCUMENTS = 2000
+#: Documents, about, from which the driver learns the model that all tasks start from, and
+#: the different combinations of context and word in them that it takes at most.
+FIRST_DOCUMENTS, FIRST_EXAMPLES = 2000, 1 << 21
 #: The end of a text counts as a token; no word is empty.
 END = ""
 #: Text that is counted or trained on at once: repeated words and contexts count only once.
@@ -137,6 +138,35 @@ def _contexts(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return last, before
 
 
+def _examples(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The different combinations of context and word in some texts, and their counts."""
+    words, tokens, bounds = _distinct(texts)
+    classes = lexicon.classes(words, lexicon.places(words))[tokens]
+    last, before = _contexts(classes, bounds)
+    return np.unique((last * CLASSES + before) * CLASSES + classes, return_counts=True)
+
+
+def first_examples(documents: DataFrame, lexicon: Lexicon, count: int = FIRST_DOCUMENTS,
+                   limit: int = FIRST_EXAMPLES) -> tuple[np.ndarray, np.ndarray]:
+    """Combinations of context and word, with their counts, in about ``count`` documents.
+
+    A hash chooses the documents, so they come from all parts of the table, and ``limit`` of
+    their combinations if there are more. ``lexicon`` is that of ``documents``.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, limit=_SLICE_BYTES):
+            found, weight = _examples(rows["text"], shared.value)
+            yield pa.record_batch({"example": pa.array(found), "n": pa.array(weight)})
+
+    every = max(1, int(lexicon.counts[0]) // count)  # each text has one end
+    found = (documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).select("text")
+             .mapInArrow(examples, "example long, n long").groupBy("example").agg(F.sum("n").alias("n"))
+             .orderBy(F.xxhash64("example"), "example").limit(limit).toArrow())
+    return found["example"].to_numpy(), found["n"].to_numpy()
+
+
 @dataclass
 class LogBilinear:
     """Vectors of the classes as words and as contexts at distance one and two, and biases."""
@@ -189,10 +219,8 @@ class Trainer:
         self.noise_score = np.log(NOISE * share).astype(np.float32)
         self.draw = np.random.default_rng(1)
 
-    def learn(self, classes: np.ndarray, last: np.ndarray, before: np.ndarray) -> None:
-        """One pass over all tokens; equal combinations of word and context are one example."""
-        examples, weight = np.unique((last * CLASSES + before) * CLASSES + classes,
-                                     return_counts=True)
+    def learn(self, examples: np.ndarray, weight: np.ndarray) -> None:
+        """One pass over different combinations of context and word, each with its count."""
         order = self.draw.permutation(len(examples))
         for at in range(0, len(order), STEP):
             chosen = examples[order[at:at + STEP]]
@@ -201,10 +229,9 @@ class Trainer:
 
     def read(self, texts: pa.Array, lexicon: Lexicon) -> int:
         """Learn from some texts and return the number of their tokens."""
-        words, tokens, bounds = _distinct(texts)
-        classes = lexicon.classes(words, lexicon.places(words))[tokens]
-        self.learn(classes, *_contexts(classes, bounds))
-        return len(tokens)
+        examples, weight = _examples(texts, lexicon)
+        self.learn(examples, weight)
+        return int(weight.sum())
 
     def model(self) -> LogBilinear:
         return LogBilinear(*self.values)
@@ -238,16 +265,16 @@ def train(documents: DataFrame, lexicon: Lexicon) -> LogBilinear:
     """Train on all ``documents``: each task on its share, then the mean of their models.
 
     The mean is weighted by the tasks' tokens. It is of use only if the tasks start from the
-    same trained model; the driver learns that first, from ``FIRST_DOCUMENTS`` documents.
+    same trained model; the driver learns that first, from the counts of ``first_examples``.
     Without any documents the model predicts each class by its share.
     """
     class_counts = lexicon.class_counts()
     trainer = Trainer(LogBilinear.start(class_counts), class_counts)
-    texts = pa.array([r["text"] for r in documents.select("text").take(FIRST_DOCUMENTS)], pa.string())
-    if not len(texts):
+    if not lexicon.tokens:
         return trainer.model()
+    examples = first_examples(documents, lexicon)
     for _ in range(2):
-        trainer.read(texts, lexicon)
+        trainer.learn(*examples)
     shared = documents.sparkSession.sparkContext.broadcast((lexicon, trainer.model()))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

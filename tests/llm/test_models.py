@@ -99,6 +99,18 @@ def test_language_model_beats_word_frequencies(sentences):
     assert language_model.score(sentences, sentences.limit(0)).filter("train_tokens = 0").count() == 403
 
 
+def test_first_examples_come_from_the_whole_table(spark):
+    rows = [(i, "early words" if i < 900 else "late ones here") for i in range(1000)]
+    documents = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    lexicon = language_model.Lexicon.of(language_model.count_words(documents))
+    examples, counts = language_model.first_examples(documents, lexicon, count=200)
+    words = lexicon.words.take(examples % language_model.CLASSES).to_pylist()
+    assert sorted(words) == ["", "", "early", "here", "late", "ones", "words"]
+    number = dict(zip(words, counts.tolist()))
+    assert 100 < number["early"] + number["late"] < 300 and number["late"] < number["early"]
+    assert len(language_model.first_examples(documents, lexicon, limit=3)[0]) == 3
+
+
 def test_class_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
     model = language_model.LogBilinear.start(draw.integers(0, 99, language_model.CLASSES).astype(float))
