@@ -12,17 +12,22 @@ from dealscope.llm import (
     decontamination,
     exact_dedup,
     extraction,
+    hard_negatives,
+    language_id,
     language_model,
     near_dedup,
     packing,
     personal_data,
     quality,
     sharding,
+    source_divergence,
     toxicity,
 )
 
 #: The file in the folder ``$TOKENIZER_DIR`` that ``pack_documents`` uses.
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: The file there whose pieces spell the words that ``identify_language`` looks at.
+PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,3 +129,29 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(documents, documents.filter(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near vectors of other labels for every hundredth vector and its best of its own label.
+
+    Every seventh vector carries the next label instead of its own, as a noisy label set does.
+    """
+    vectors = _table(spark, folder, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each two sources of a language differ, and each source's own words."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = classifier.fold(F.col("doc_id"), 4) == 2
+    model = language_id.train(documents.filter(~held_out),
+                              os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    return language_id.identify(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"))
