@@ -34,24 +34,25 @@ SLICE_BYTES = 16 << 20
 
 # All ASCII characters but letters become spaces.
 _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256)).translate(LOWER)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_ALPHABET = bytes(sorted(set(_LETTERS)))
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """The pieces of a rank file that can stand in a word, and every single byte.
+    """The pieces of a rank file that can stand in a word, and every single byte of a word.
 
     Each line of the file has a piece in base64 and its rank.
     """
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]) for line in lines if line.strip()}
-    in_word = {p for p in pieces if len(p) <= WORD_BYTES and p.lstrip(b" ").translate(_LETTERS) == p.lstrip(b" ")
-               and b" " not in p[1:]}
-    return sorted(in_word | {bytes([b]) for b in range(256)})
+    letters = _ALPHABET.replace(b" ", b"")
+    in_word = {p for p in pieces if len(p) <= WORD_BYTES and not p.removeprefix(b" ").translate(None, letters)}
+    return sorted((in_word | {bytes([b]) for b in _ALPHABET}) - {b""})
 
 
 def _word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words as rows of bytes that begin with a space, and their lengths; longer ones are cut."""
-    _, offsets, data = words.cast(pa.large_binary()).buffers()
+    words = words.cast(pa.large_binary())
+    _, offsets, data = words.buffers()
     bounds = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
     data = np.frombuffer((data or pa.py_buffer(b"")).to_pybytes() + bytes(WORD_BYTES), np.uint8)
     length = np.minimum(np.diff(bounds), WORD_BYTES - 1)
@@ -63,54 +64,54 @@ def _word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Vocabulary:
-    """Finds pieces in words by their hashes."""
+    """Finds all places of all pieces in many words at once.
+
+    The beginnings of pieces are the states of an automaton that reads a word byte by byte. A
+    state stands for the longest beginning that ends there; ``shorter`` leads to the next
+    shorter piece that ends there too.
+    """
 
     def __init__(self, pieces: list[bytes]):
         self.pieces = pieces
-        self.longest = max(map(len, pieces))
-        hashes = np.array([self._hash(p) for p in pieces], np.uint64)
-        self.order = np.argsort(hashes).astype(np.int32)
-        self.hashes = hashes[self.order]
-        # Where the hashes with each leading 20 bits begin: nearly always one or none.
-        self.heads = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
-        self.crowd = int(np.diff(np.append(self.heads, len(hashes))).max())
-
-    @staticmethod
-    def _hash(piece: bytes) -> int:
-        value = 0
-        for byte in piece:
-            value = (value * int(_BASE) + byte + 1) % 2 ** 64
-        return value
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these hashes are those of pieces, and of which ones."""
-        at = self.heads[(hashes >> np.uint64(44)).astype(np.int64)]
-        found = np.full(len(hashes), -1, np.int64)
-        for _ in range(self.crowd):
-            at = np.minimum(at, len(self.hashes) - 1)
-            found = np.where(self.hashes[at] == hashes, at, found)
-            at = at + 1
-        hit = np.flatnonzero(found >= 0)
-        return hit, self.order[found[hit]]
-
-    def spans(self, letters: np.ndarray, length: np.ndarray) -> list[tuple]:
-        """``start, end, words, pieces`` for each place in a word that pieces fit, in order.
-
-        The words must be sorted by length, longest first.
+        self.column = np.zeros(256, np.int64)
+        self.column[list(_ALPHABET)] = np.arange(len(_ALPHABET))
+        begins = sorted({p[:i] for p in pieces for i in range(len(p) + 1)}, key=lambda b: (len(b), b))
+        state = {begin: i for i, begin in enumerate(begins)}
+        self.size = np.array([len(b) for b in begins])
+        parent = np.array([state[b[:-1]] for b in begins])
+        column = self.column[[b[-1] if b else 0x20 for b in begins]]
+        self.next = np.zeros((len(begins), len(_ALPHABET)), np.int32)
+        self.next[0, column[self.size == 1]] = np.flatnonzero(self.size == 1)
+        fallback = np.zeros(len(begins), np.int64)
+        for size in range(1, int(self.size.max()) + 1):
+            now, after = np.flatnonzero(self.size == size), np.flatnonzero(self.size == size + 1)
+            self.next[now] = self.next[fallback[now]]
+            fallback[after] = self.next[parent[after], column[after]]
+            self.next[parent[after], column[after]] = after
+        number = {p: i for i, p in enumerate(pieces)}
+        self.piece = np.array([number.get(b, -1) for b in begins])
+        longest = np.arange(len(begins))  # the longest piece that ends in each state
+        self.shorter = np.zeros(len(begins), np.int64)
+        for size in range(1, int(self.size.max()) + 1):
+            now = np.flatnonzero(self.size == size)
+            self.shorter[now] = longest[fallback[now]]
+            longest[now] = np.where(self.piece[now] >= 0, now, self.shorter[now])
+        self.longest = longest
+
+    def spans(self, letters: np.ndarray, length: np.ndarray) -> Iterator[tuple]:
+        """``end, words, states``: the pieces that end at each place of the words, in order.
+
+        The words must be sorted by length, longest first. No word is named twice at a time.
         """
-        before = np.zeros((letters.shape[1] + 1, len(letters)), np.uint64)
-        for i, column in enumerate(letters.T):
-            before[i + 1] = before[i] * _BASE + column + np.uint64(1)
-        powers = np.cumprod(np.append(np.uint64(1), np.full(self.longest, _BASE)), dtype=np.uint64)
-        found = []
+        state = np.zeros(len(length), np.int64)
         for end in range(1, letters.shape[1] + 1):
             count = int(np.searchsorted(-length, -end, side="right"))  # words of this length or more
-            for start in range(max(0, end - self.longest), end):
-                words, pieces = self.find(
-                    before[end, :count] - before[start, :count] * powers[end - start])
-                if len(words):
-                    found.append((start, end, words, pieces))
-        return found
+            state = self.next[state[:count], self.column[letters[:count, end - 1]]]
+            words, found = np.arange(count), self.longest[state]
+            while len(words):
+                yield end, words, found
+                found = self.shorter[found]
+                words, found = words[found > 0], found[found > 0]
 
 
 @dataclass(frozen=True)
@@ -129,8 +130,9 @@ class LanguageModel:
         letters, length = letters[order], length[order]
         ways = np.zeros((letters.shape[1] + 1, len(order), len(self.languages)))
         ways[0] = 1
-        for start, end, rows, pieces in self.vocabulary.spans(letters, length):
-            ways[end, rows] += ways[start, rows] * self.chances[pieces]
+        size, chances = self.vocabulary.size, self.chances[self.vocabulary.piece]
+        for end, rows, states in self.vocabulary.spans(letters, length):
+            ways[end, rows] += ways[end - size[states], rows] * chances[states]
         found = np.empty((len(order), len(self.languages)))
         found[order] = np.log(ways[length, np.arange(len(order))])
         return found
@@ -188,9 +190,9 @@ def _expected(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
         letters, length = letters[order], length[order]
         lang = pc.index_in(batch["lang"], pa.array(model.languages)).to_numpy()[order].astype(np.int64)
         times = batch["count"].to_numpy()[order]
-        spans = [(start, end, rows, pieces * langs + lang[rows])
-                 for start, end, rows, pieces in model.vocabulary.spans(letters, length)]
-        chances, word = model.chances.ravel(), np.arange(len(order))
+        vocabulary, chances, word = model.vocabulary, model.chances.ravel(), np.arange(len(order))
+        spans = [(end - vocabulary.size[states], end, rows, vocabulary.piece[states] * langs + lang[rows])
+                 for end, rows, states in vocabulary.spans(letters, length)]
         ahead, back = np.zeros((2, letters.shape[1] + 1, len(order)))
         ahead[0] = 1
         for start, end, rows, pieces in spans:
@@ -199,7 +201,7 @@ def _expected(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
         for start, end, rows, pieces in reversed(spans):
             through = back[end, rows] * chances[pieces]
             back[start, rows] += through
-            np.add.at(total, pieces, ahead[start, rows] * through)
+            total += np.bincount(pieces, ahead[start, rows] * through, minlength=total.size)
     used = np.flatnonzero(total)
     yield pa.record_batch({"entry": used, "expected": total[used]})
 
