@@ -25,6 +25,8 @@ from dealscope.session import new_run_dir
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text whose pieces are counted together.
 SLICE_BYTES = 8 << 20
+#: Sums that a task holds before it hands them on.
+HELD_ROWS = 1 << 21
 #: Counts of terms that a task compares together.
 COMPARED_COUNTS = 1 << 20
 #: Shares are whole numbers of this many parts, and one more.
@@ -73,6 +75,31 @@ def _groups(rows: pa.RecordBatch, *columns: str) -> tuple[np.ndarray, np.ndarray
     return group, first
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with the last column summed over rows that agree in the others.
+
+    At most ``HELD_ROWS`` sums are held; rows may repeat in the result beyond that.
+    """
+    held, rows = [], 0
+
+    def total() -> list[pa.RecordBatch]:
+        *keys, value = held[0].schema.names
+        table = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([(value, "sum")])
+        return table.select([*keys, f"{value}_sum"]).rename_columns([*keys, value]).to_batches()
+
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows > 2 * HELD_ROWS:
+            held = total()
+            rows = sum(map(len, held))
+            if rows > HELD_ROWS:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from total()
+
+
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``lang, piece, documents``: in how many of these documents each piece stands."""
     for rows in slices(batches, limit=SLICE_BYTES):
@@ -121,7 +148,7 @@ def _common_terms(documents: DataFrame, least: int, folder: str) -> DataFrame:
 
     # Each distinct piece is one row when it is split into terms.
     terms = stored(
-        documents.mapInArrow(_count_documents, "lang string, piece string, documents long")
+        documents.mapInArrow(lambda b: _summed(_count_documents(b)), "lang string, piece string, documents long")
         .repartition("piece").groupBy("piece", "lang").agg(F.sum("documents").alias("documents"))
         .groupBy("piece").agg(F.collect_list(F.struct("lang", "documents")).alias("langs"))
         .select("piece", "langs", F.explode(
@@ -156,7 +183,7 @@ def count_terms(documents: DataFrame, least_documents: int = 10) -> DataFrame:
     terms = _common_terms(documents, least_documents, folder)
     wanted = spark.sparkContext.broadcast(PieceFilter(terms))
     # Counts are summed by piece before the terms multiply them.
-    (documents.mapInArrow(lambda b: _count_occurrences(b, wanted.value),
+    (documents.mapInArrow(lambda b: _summed(_count_occurrences(b, wanted.value)),
                           "lang string, source string, piece string, count long")
      .repartition("lang", "piece").groupBy("lang", "piece", "source").agg(F.sum("count").alias("count"))
      .join(terms, ["lang", "piece"])
