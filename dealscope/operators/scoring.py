@@ -50,9 +50,9 @@ def series_endpoints(prices: DataFrame, with_stats: bool = False) -> DataFrame:
     return agg.select("game_id", *ends)
 
 
-def _features_from(stats: DataFrame, ends: DataFrame | None, trend: DataFrame,
-                   as_of: str | _dt.datetime) -> DataFrame:
-    now = ts_literal(as_of)
+def feature_columns(now: Column, slope: Column) -> list[Column]:
+    """The ten features and four context prices at time ``now``, from the columns that
+    ``series_endpoints`` gives with its statistics."""
     since_low = F.greatest(whole_days(now, F.col("low_ts")), F.lit(0))
     days_low = F.least(F.when(since_low == 0, F.lit(FRESH_LOW_DAYS)).otherwise(since_low),
                        F.lit(DAYS_CAP))
@@ -61,10 +61,7 @@ def _features_from(stats: DataFrame, ends: DataFrame | None, trend: DataFrame,
     last_price = F.col("last_price").cast("double")
     ratio = F.when(F.col("avg_price") == 0, F.lit(1.0)).otherwise(
         round_even(last_price / F.col("avg_price"), 4))
-    joined = (stats if ends is None else stats.join(ends, "game_id")).join(
-        trend.select("game_id", "slope"), "game_id", "left")
-    return joined.select(
-        "game_id",
+    return [
         F.col("last_cut").cast("int").alias("current_discount_pct"),
         days_low.cast("int").alias("days_since_min_price"),
         ratio.alias("price_vs_avg_ratio"),
@@ -74,15 +71,17 @@ def _features_from(stats: DataFrame, ends: DataFrame | None, trend: DataFrame,
         F.month(now).cast("int").alias("current_month"),
         days_sale.cast("int").alias("days_since_last_sale"),
         round_even(F.col("sale_rows") / F.col("total_records"), 4).alias("sale_frequency"),
-        F.coalesce(F.col("slope"), F.lit(0.0)).alias("price_trend_slope"),
-        last_price.alias("current_price"), "min_price", "max_price", "avg_price")
+        F.coalesce(slope, F.lit(0.0)).alias("price_trend_slope"),
+        last_price.alias("current_price"), *[F.col(c) for c in ("min_price", "max_price", "avg_price")]]
 
 
 def price_features(prices: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF,
                    min_rows: int = MIN_ROWS) -> DataFrame:
     """The ten buy-timing features and four context prices per game with enough rows."""
     per_game = series_endpoints(prices, with_stats=True).filter(F.col("total_records") >= min_rows)
-    return _features_from(per_game, None, price_trend(prices), as_of)
+    trend = price_trend(prices).select("game_id", "slope")
+    return per_game.join(trend, "game_id", "left").select(
+        "game_id", *feature_columns(ts_literal(as_of), F.col("slope")))
 
 
 def _first(*pairs: tuple[Column, float]) -> Column:
@@ -106,6 +105,11 @@ def rule_points(features: DataFrame) -> Column:
             + _first((slope < -0.01, 5), (slope > 0.01, -5)))
 
 
+def rule_score(features: DataFrame) -> Column:
+    """The additive score clamped to 0-100."""
+    return F.least(F.greatest(rule_points(features), F.lit(0.0)), F.lit(100.0))
+
+
 def signal_of(score: Column) -> Column:
     return F.when(score >= 55, F.lit("BUY")).otherwise(F.lit("WAIT"))
 
@@ -121,8 +125,7 @@ def reason_of(score: Column, cut: Column, month: Column) -> Column:
 
 def rule_scores(features: DataFrame, keep_features: bool = False) -> DataFrame:
     """Rule score clamped to 0-100 with BUY/WAIT, a reason code and confidence 0.6."""
-    score = F.least(F.greatest(rule_points(features), F.lit(0.0)), F.lit(100.0))
-    scored = features.withColumn("score", score)
+    scored = features.withColumn("score", rule_score(features))
     cols = ["game_id", "score",
             signal_of(F.col("score")).alias("signal"),
             reason_of(F.col("score"), F.col("current_discount_pct"), F.col("current_month")).alias("reason_code"),

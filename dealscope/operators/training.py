@@ -87,7 +87,8 @@ def prefix_aggregates(prices: DataFrame) -> DataFrame:
         "m", "sp", "sip", F.col("last.cut").alias("last_cut"), F.col("last.price_usd").alias("last_price"))
 
 
-def _slope(m: Column, sp: Column, sip: Column, min_rows: int = 5) -> Column:
+def slope_of_sums(m: Column, sp: Column, sip: Column, min_rows: int = 5) -> Column:
+    """The price trend of ``m`` prices from the sums of price and of index times price, in cents."""
     n = m.cast("double")
     num = n * sip.cast("double") - n * (n - 1) / 2 * sp.cast("double")
     den = n * n * (n * n - 1) / 12
@@ -121,7 +122,7 @@ def training_set(history: DataFrame, prices: DataFrame,
         F.month(now).cast("int").alias("current_month"),
         days_sale.cast("int").alias("days_since_last_sale"),
         round_even(F.col("sales") / F.col("rows"), 4).alias("sale_frequency"),
-        _slope(F.col("m"), F.col("sp"), F.col("sip")).alias("price_trend_slope"),
+        slope_of_sums(F.col("m"), F.col("sp"), F.col("sip")).alias("price_trend_slope"),
         F.col("max_discount").cast("double").alias("label"))
 
 
