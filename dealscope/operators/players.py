@@ -89,15 +89,13 @@ def _first_per_pair(df: DataFrame) -> DataFrame:
 
 
 def wishlist_attention(priced: DataFrame, low_ratio: float = 1.05) -> DataFrame:
-    """On sale, marked BUY, at the all-time low, and worth checking (sale or BUY)."""
-    flags = priced.select(
-        "steam_id", "appid", "pos",
-        (F.col("discount_pct") > 0).alias("on_sale"),
-        F.coalesce(F.col("signal") == "BUY", F.lit(False)).alias("is_buy"),
-        _at_low(low_ratio).alias("at_low"))
-    flags = flags.withColumn("worth_checking", F.col("on_sale") | F.col("is_buy"))
-    return _first_per_pair(flags).select("steam_id", "appid", "on_sale", "is_buy", "at_low",
-                                         "worth_checking")
+    """Per wished app: on sale, marked BUY, at the all-time low, and worth checking (sale or
+    BUY). A flag holds if it does for any catalog game with the appid."""
+    flags = priced.groupBy("steam_id", "appid").agg(
+        F.max(F.col("discount_pct") > 0).alias("on_sale"),
+        F.max(F.coalesce(F.col("signal") == "BUY", F.lit(False))).alias("is_buy"),
+        F.max(_at_low(low_ratio)).alias("at_low"))
+    return flags.withColumn("worth_checking", F.col("on_sale") | F.col("is_buy"))
 
 
 def alert_type(low_ratio: float = 1.05, deep_cut: int = 50) -> Column:

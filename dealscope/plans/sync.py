@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.functions.expr import DEFAULT_AS_OF
+from dealscope.functions.expr import DEFAULT_AS_OF, ts_literal
 from dealscope.operators import merges, scoring
 from dealscope.operators.catalog import catalog_listing, ingest_summary, orphan_games
 from dealscope.operators.prices import primary_store_prices
@@ -180,7 +180,7 @@ def sync_games_by_id(spark: SparkSession, base: str, ids: DataFrame | None = Non
     created = wanted.join(games.select(F.col("id").alias("game_id")), "game_id", "left_anti")
     placeholders = created.select(F.col("game_id").alias("id"), F.col("game_id").alias("slug"),
                                   F.col("game_id").alias("title"), F.lit(None).cast("int").alias("appid"),
-                                  F.lit(None).cast("timestamp_ntz").alias("created_at"))
+                                  ts_literal(as_of).alias("created_at"))
     info = parse.parse_catalog_info(parse.latest_per(parse.feed(responses, "info", ok_only=False)))
     updates = info.join(wanted, "game_id", "left_semi").select(
         "game_id", "slug", "title", F.lit(None).cast("int").alias("appid"), "fetched_at", "response_id")
@@ -202,21 +202,21 @@ def sync_games_by_id(spark: SparkSession, base: str, ids: DataFrame | None = Non
 
 
 def _store_scores(store: TableStore, games: DataFrame, as_of: AsOf, force: bool) -> DataFrame:
-    """Score ``games`` (column game_id) with at least 3 primary rows as predict_with_cache
-    would, store newly computed rows, and return game_id, from_cache of the scored games."""
+    """Score ``games`` (column game_id) with at least 3 primary rows, in the catalog or not.
+
+    A fresh stored prediction is reused unless forced; new ones are stored. Returns
+    game_id, from_cache of the scored games."""
     prices = primary_store_prices(store.read("price_history"))
-    scoped = prices.join(games.select("game_id").distinct(), "game_id", "left_semi")
-    features = scoring.price_features(scoped, as_of)
-    scored = scoring.rule_scores(features, keep_features=True)
-    shown = scoring.predict_with_cache(
-        store.read("game_catalog").join(games.select(F.col("game_id").alias("id")).distinct(), "id", "left_semi"),
-        scoped, store.read("prediction_cache"), as_of, force, scores=scored)
-    eligible = shown.join(features.select("game_id"), "game_id", "left_semi")
-    fresh = eligible.filter(~F.col("from_cache")).select("game_id")
-    new_rows = scoring.stored_predictions(scored.join(fresh, "game_id", "left_semi"), as_of)
-    nxt = scoring.upsert_predictions(store.read("prediction_cache"), new_rows)
-    store.write_snapshot("prediction_cache", nxt)
-    return eligible.select("game_id", "from_cache")
+    stored = store.read("prediction_cache")
+    features = scoring.price_features(
+        prices.join(games.select("game_id").distinct(), "game_id", "left_semi"), as_of)
+    fresh = scoring.fresh_predictions(stored, as_of).filter(F.lit(not force)).select(
+        "game_id", F.lit(True).alias("hit"))
+    scored = scoring.rule_scores(features, keep_features=True).join(fresh, "game_id", "left").withColumn(
+        "from_cache", F.coalesce("hit", F.lit(False)))
+    new_rows = scoring.stored_predictions(scored.filter(~F.col("from_cache")), as_of)
+    store.write_snapshot("prediction_cache", scoring.upsert_predictions(stored, new_rows))
+    return scored.select("game_id", "from_cache")
 
 
 def sync_player_library(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
@@ -257,8 +257,8 @@ def sync_player_wishlist(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_A
     wished = items.filter((F.col("status") == "ok") & F.col("appid").isNotNull()).select("steam_id", "appid")
     per_app = _sync_appids(store, responses, wished.select("appid"), as_of)
     gained = per_app.filter(F.col("rows_inserted") > 0).select("appid", "game_id")
-    _store_scores(store, gained.select("game_id"), as_of, force=True)
-    rescored = (wished.join(gained, "appid", "inner").groupBy("steam_id")
+    scored = _store_scores(store, gained.select("game_id"), as_of, force=True)
+    rescored = (wished.join(gained.join(scored, "game_id", "left_semi"), "appid", "inner").groupBy("steam_id")
                 .agg(F.count_distinct("game_id").alias("rescored")))
     return report.join(rescored, "steam_id", "left").withColumn(
         "rescored", F.coalesce(F.col("rescored"), F.lit(0)).cast("bigint"))

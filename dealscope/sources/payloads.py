@@ -53,10 +53,15 @@ def falsy(text: Column) -> Column:
             | F.coalesce(tcast(text, "double") == 0, F.lit(False)))
 
 
+#: Follows the value when a text is checked to be one JSON value.
+_END = "end of body"
+
+
 def valid_json(text: Column) -> Column:
     """``text`` if it is exactly one JSON value, else NULL. Spark's parsers stop after the
-    first value, so the text is read as the only element of an array."""
-    return F.when(F.size(jarray(F.concat(F.lit("["), text, F.lit("]")))) == 1, text)
+    first value, so the text is read as the first element of an array that must reach its end."""
+    parts = jarray(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when((F.size(parts) == 2) & (F.get(parts, 1) == _END), text)
 
 
 def json_string(value: Column, path: str) -> Column:
@@ -221,23 +226,22 @@ def parse_catalog_info(responses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Store offers
 
-_DEAL_SCHEMA = ("array<struct<deals:array<struct<shop:struct<id:int,name:string>,"
-                "price:struct<amount:double>,regular:struct<amount:double>,cut:double,"
-                "url:string,drm:string>>>>")
+_DEAL = ("shop struct<id:int,name:string>, price struct<amount:double>, regular struct<amount:double>, "
+         "cut double, url string, drm string")
 
 
 def parse_store_offers(responses: DataFrame) -> DataFrame:
-    """One row per shop deal of current-offer responses, all shops, with defaults."""
+    """One row per shop deal of current-offer responses, all shops, with defaults.
+
+    Items and deals that are not objects are skipped; each is parsed on its own, so that one
+    of them never costs the others."""
     body = F.col("body")
-    # A single object would also parse as an array of one, so the first character decides.
-    items = F.when(is_array_text(body), F.from_json(body, _DEAL_SCHEMA)).otherwise(
-        F.from_json(body, f"struct<list:{_DEAL_SCHEMA}>")["list"])
-    deals = F.flatten(F.transform(items, lambda i: F.coalesce(i["deals"], F.array().cast(
-        "array<struct<shop:struct<id:int,name:string>,price:struct<amount:double>,"
-        "regular:struct<amount:double>,cut:double,url:string,drm:string>>"))))
+    items = jarray(F.when(is_array_text(body), body).otherwise(jmap(body)["list"]))
+    deals = F.flatten(F.transform(F.filter(items, is_object_text), lambda item: F.coalesce(
+        F.filter(jarray(jmap(item)["deals"]), is_object_text), F.array().cast(TEXT_ARRAY))))
     rows = feed(responses, "store_offers").select(
         "response_id", F.col("request_key").alias("game_id"), "fetched_at",
-        F.posexplode(deals).alias("deal_pos", "d"))
+        F.posexplode(deals).alias("deal_pos", "deal")).withColumn("d", F.from_json("deal", _DEAL))
     d = F.col("d")
     return rows.select(
         "response_id", F.col("deal_pos").cast("int").alias("deal_pos"), "game_id", "fetched_at",
@@ -280,8 +284,8 @@ def parse_owned_games(responses: DataFrame) -> DataFrame:
     played = tcast(g["rtime_last_played"], "bigint")
     title = F.when(F.map_contains_key(g, "name"), g["name"]).otherwise(
         F.concat(F.lit("App "), appid.cast("string")))
-    playtime = F.when(F.map_contains_key(g, "playtime_forever"), tcast(g["playtime_forever"], "int")
-                      ).otherwise(F.lit(0))
+    playtime = F.when(F.map_contains_key(g, "playtime_forever"), tcast(
+        tcast(g["playtime_forever"], "double"), "int")).otherwise(F.lit(0))
     out = rows.select(
         "response_id", F.col("entry_pos").cast("int").alias("entry_pos"), "steam_id",
         appid.alias("appid"), title.alias("game_title"), playtime.alias("playtime_mins"),
@@ -386,7 +390,8 @@ def merge_ranked_lists(responses: DataFrame, target: int) -> DataFrame:
 
 def enrich_search_results(responses: DataFrame, games: DataFrame) -> DataFrame:
     """Ordered title-search hits with id, slug and title, plus the local appid."""
-    hits = F.from_json(F.col("body"), "array<struct<id:string,slug:string,title:string,type:string>>")
+    hits = F.transform(F.filter(jarray(F.col("body")), is_object_text), lambda hit: F.from_json(
+        hit, "id string, slug string, title string, type string"))
     complete = F.filter(hits, lambda h: h["id"].isNotNull() & h["slug"].isNotNull() & h["title"].isNotNull())
     rows = (feed(responses, "search").filter(F.length(F.trim(F.col("request_key"))) >= 2)
             .filter(is_array_text(F.col("body")))

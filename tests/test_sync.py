@@ -1,9 +1,11 @@
 """Merge and sync jobs: idempotent reruns, nothing deleted, ids above the stored maximum."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
+from dealscope.operators.players import wishlist_attention
 from dealscope.plans import sync
 from dealscope.plans.store import TableStore
 from dealscope.sources.tables import Tables
@@ -80,3 +82,36 @@ def test_purge_twice_removes_nothing_the_second_time(spark, sf001):
     second = sync.purge_other_stores(spark, sf001, store_root=root).collect()[0]
     assert first.rows_removed > 0 and second.rows_removed == 0
     assert second.rows_before == first.rows_after
+
+
+def test_games_added_by_id_get_a_creation_time(spark, sf001):
+    root = tempfile.mkdtemp(prefix="store-")
+    as_of = dt.datetime(2026, 7, 1)
+    ids = spark.createDataFrame([("made-up-id",), (None,)], "game_id string")
+    report = sync.sync_games_by_id(spark, sf001, ids, as_of, root).collect()
+    assert [(r.game_id, r.created, r.status) for r in report] == [("made-up-id", True, "no_history")]
+    game = TableStore(spark, sf001, root).read("game_catalog").filter("id = 'made-up-id'").first()
+    assert (game.title, game.created_at) == ("made-up-id", as_of)
+    assert not sync.sync_games_by_id(spark, sf001, ids, as_of, root).first().created
+
+
+def test_games_outside_the_catalog_are_scored(spark, sf001):
+    store = TableStore(spark, sf001, tempfile.mkdtemp(prefix="store-"))
+    first = sync.primary_store_prices(store.read("price_history")).groupBy("game_id").count().filter(
+        "count >= 3").orderBy("game_id").first().game_id
+    store.write_snapshot("game_catalog", store.read("game_catalog").filter(F.col("id") != first))
+    games = spark.createDataFrame([(first,), (first,), ("unknown",)], "game_id string")
+    for force in (True, False):  # the second time, the stored score is fresh
+        scored = sync._store_scores(store, games, dt.datetime(2026, 7, 1), force).collect()
+        assert [tuple(r) for r in scored] == [(first, not force)]
+    stored = store.read("prediction_cache").filter(F.col("game_id") == first).collect()
+    assert [r.computed_at for r in stored] == [dt.datetime(2026, 7, 1)]
+
+
+def test_attention_flags_cover_all_games_of_an_app(spark):
+    # Made-up rows: one app with two catalog games, of which only the second is on sale.
+    rows = [("p", 1, 1, 20.0, 0, 10.0, "BUY"), ("p", 1, 2, 10.0, 50, 10.0, None), ("p", 2, 3, 0.0, 0, 0.0, None)]
+    priced = spark.createDataFrame(rows, "steam_id string, appid int, pos int, current_price double, "
+                                         "discount_pct int, all_time_low double, signal string")
+    assert sorted(tuple(r) for r in wishlist_attention(priced).collect()) == [
+        ("p", 1, True, True, True, True), ("p", 2, False, False, False, False)]
