@@ -229,3 +229,28 @@ def ingest_summary(statuses: DataFrame) -> DataFrame:
         F.count(F.when(~ok, F.lit(1))).cast("bigint").alias("errors"),
         F.transform(F.array_sort(F.collect_list(F.when(ok, F.struct("rank", "appid")))),
                     lambda s: s["appid"]).alias("synced_appids"))
+
+
+def plain_title(title: str) -> F.Column:
+    """A title without trademark signs, in lower case and without spaces at its ends; else NULL."""
+    plain = F.trim(F.lower(F.replace(F.col(title), F.lit("™"), F.lit(""))))
+    return F.when(plain != "", plain)
+
+
+def link_games_by_title(games: DataFrame, apps: DataFrame) -> DataFrame:
+    """For each catalog game without an appid, the app of the same title: game_id, status, appid.
+
+    ``apps`` has the columns appid and title. unmatched: no app has the title; ambiguous:
+    several appids or another such game have it; taken: a catalog game has the appid already;
+    else linked, with the appid.
+    """
+    titled = apps.select("appid", plain_title("title").alias("plain")).dropna().groupBy("plain").agg(
+        F.min("appid").alias("appid"), (F.min("appid") != F.max("appid")).alias("several"))
+    waiting = games.filter(F.col("appid").isNull()).select(F.col("id").alias("game_id"), plain_title("title").alias("plain"))
+    shared = waiting.filter(F.col("plain").isNotNull()).groupBy("plain").agg(
+        (F.count(F.lit(1)) > 1).alias("shared"))
+    taken = games.filter(F.col("appid").isNotNull()).select("appid").distinct().withColumn("taken", F.lit(True))
+    found = (waiting.join(titled.join(shared, "plain"), "plain", "left").join(taken, "appid", "left"))
+    status = (F.when(F.col("appid").isNull(), "unmatched").when(F.col("several") | F.col("shared"), "ambiguous")
+              .when(F.col("taken"), "taken").otherwise("linked"))
+    return found.select("game_id", status.alias("status"), F.when(status == "linked", F.col("appid")).alias("appid"))

@@ -318,10 +318,18 @@ def parse_wishlists(responses: DataFrame) -> DataFrame:
         "fetched_at")
 
 
+def _first_player(body: Column) -> Column:
+    return jmap(F.get(jarray(jmap(jmap(body)["response"])["players"]), 0))
+
+
+def has_player(body: Column) -> Column:
+    """Whether a player-summary body describes a player."""
+    return F.coalesce(F.size(_first_player(body)) > 0, F.lit(False))
+
+
 def parse_player_summaries(responses: DataFrame) -> DataFrame:
     """Profile rows of player-summary responses; defaults when there is no player."""
-    players = jarray(jmap(jmap(F.col("body"))["response"])["players"])
-    player = F.when(F.col("http_status") == 200, jmap(F.get(players, 0)))
+    player = F.when(F.col("http_status") == 200, _first_player(F.col("body")))
     rows = feed(responses, "player_summary", ok_only=False).select(
         "response_id", F.col("request_key").alias("steam_id"), player.alias("p"), "fetched_at")
     has = F.col("p").isNotNull() & (F.size("p") > 0)
