@@ -4,6 +4,7 @@ All texts and pages are made up for the tests.
 """
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -160,3 +161,32 @@ def test_every_part_of_an_article_is_kept():
         assert all(t in found for t in texts)
         assert not any(t in found for t in ("Nice", "Menu", "Buy", "Home", "Slogan"))
     assert extraction.main_text("<p><a href=1>One</a></p><p><a href=2>Two</a></p>") == "One\n\nTwo"
+
+
+ARTICLE = "<article><h1>Title</h1><p>One, two, three and then some more of the text.</p></article>"
+ARTICLE_TEXT = "Title\n\nOne, two, three and then some more of the text."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar">{ARTICLE}<div class="sidebar"><p>Other</p></div></div>',
+    f'<div id="page" class="no-sidebar">{ARTICLE}</div>',
+    f'<div class="widget">{ARTICLE}</div>',
+    f'<div>{ARTICLE}<div class="sidebar"><article><p>Teaser</p></article></div></div>'])
+def test_wrappers_named_after_other_parts_keep_the_article(page):
+    assert extraction.main_text(page) == ARTICLE_TEXT
+
+
+def test_what_stands_beside_an_article():
+    page = (f"<div>{ARTICLE}<article><p>Short.</p></article><ul><li>item</li></ul>"
+            "<ul><li><a href=1>menu</a></li></ul><div><p>More.</p></div>"
+            "<p>Sign up today!</p><div>Sign up</div></div>")
+    assert extraction.main_text(page) == ARTICLE_TEXT + "\n\nShort.\n\nitem\n\nMore."
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    def seconds(count):
+        start = time.process_time()
+        assert extraction.main_text("<b><div>x" * count).count("x") == count
+        return time.process_time() - start
+
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.05)  # 16 times if it grew with the square
