@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,9 @@ class Vocabulary:
             longest[now] = np.where(self.piece[now] >= 0, now, self.shorter[now])
         self.longest = longest
 
+    def __reduce__(self) -> tuple:
+        return _vocabulary, (tuple(self.pieces),)  # the table is made anew, once in each process
+
     def spans(self, letters: np.ndarray, length: np.ndarray) -> Iterator[tuple]:
         """``end, words, states``: the pieces that end at each place of the words, in order.
 
@@ -114,6 +118,11 @@ class Vocabulary:
                 words, found = words[found > 0], found[found > 0]
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(pieces: tuple[bytes, ...]) -> Vocabulary:
+    return Vocabulary(list(pieces))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Piece probabilities with a column per language, and the languages' shares of all words."""
@@ -227,6 +236,7 @@ def train(documents: DataFrame, vocabulary_path: str, rounds: int = ROUNDS) -> L
         shared = spark.sparkContext.broadcast(LanguageModel(languages, vocabulary, chances, shares))
         sums = words.mapInArrow(lambda b: _expected(b, shared.value), "entry long, expected double"
                                 ).groupBy("entry").agg(F.sum("expected").alias("expected")).toArrow()
+        shared.destroy()
         used = np.zeros(chances.size)
         used[sums["entry"].to_numpy()] = sums["expected"].to_numpy()
         used = used.reshape(chances.shape)
