@@ -47,11 +47,11 @@ def upsert_games(games: DataFrame, updates: DataFrame,
         F.when(F.col("stored"), F.col("created_at")).otherwise(ts_literal(as_of)).alias("created_at"))
 
 
-def first_new_prices(history: DataFrame, batch: DataFrame,
-                     order: list[str] | None = None) -> DataFrame:
-    """Rows of ``batch`` whose key (game_id, ts, shop_id with NULL as -1) is neither
-    stored nor taken by an earlier batch row; NULL shop ids become -1 and rows without
-    game, time or price are dropped. ``order`` is the batch's arrival order."""
+def first_prices(batch: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """The first row of ``batch`` for each key: game_id, ts and shop_id with NULL as -1.
+
+    NULL shop ids become -1 and rows without game, time or price are dropped. ``order`` is
+    the batch's arrival order."""
     order = order or ARRIVAL
     rows = (batch.filter(F.col("game_id").isNotNull() & F.col("ts").isNotNull()
                          & F.col("price_usd").isNotNull())
@@ -59,11 +59,16 @@ def first_new_prices(history: DataFrame, batch: DataFrame,
     rest = [c for c in APPENDED_PRICE_COLUMNS if c not in PRICE_KEY and c not in order]
     first = rows.groupBy(*PRICE_KEY).agg(
         F.min(F.struct(*[F.col(c) for c in order + rest])).alias("r"))
-    first = first.select(*PRICE_KEY, *[F.col(f"r.{c}").alias(c) for c in order + rest])
+    return first.select(*PRICE_KEY, *[F.col(f"r.{c}").alias(c) for c in order + rest])
+
+
+def unseen_prices(history: DataFrame, first: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Those of the ``first_prices`` whose key is not stored. ``history`` needs to hold only
+    the stored rows of their months."""
     stored = history.select("game_id", "ts", shop_order("shop_id").alias("shop_key"))
     hits = stored.join(first.select(*PRICE_KEY), PRICE_KEY, "left_semi")
     new = first.join(hits, PRICE_KEY, "left_anti")
-    return new.select(*APPENDED_PRICE_COLUMNS, *order)
+    return new.select(*APPENDED_PRICE_COLUMNS, *(order or ARRIVAL))
 
 
 def first_arrivals(streamed: DataFrame) -> DataFrame:
@@ -84,11 +89,10 @@ def earlier_than_streamed(rows: DataFrame, streamed: DataFrame) -> DataFrame:
                      & (F.col("k_arrival") <= F.struct(*ARRIVAL)), "left_anti")
 
 
-def with_new_ids(rows: DataFrame, history: DataFrame, order: list[str]) -> DataFrame:
-    """Assign price-history ids above the stored maximum, in arrival order."""
-    top = history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+def with_new_ids(rows: DataFrame, highest: int, order: list[str]) -> DataFrame:
+    """Assign price-history ids above ``highest``, in arrival order."""
     numbered = numbered_rows(rows, [F.col(c).asc() for c in order], "__pos")
-    return numbered.withColumn("id", F.col("__pos") + F.lit(top + 1).cast("bigint")).drop("__pos")
+    return numbered.withColumn("id", F.col("__pos") + F.lit(highest + 1).cast("bigint")).drop("__pos")
 
 
 def upsert_players(players: DataFrame, profiles: DataFrame,

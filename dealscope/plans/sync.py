@@ -17,9 +17,8 @@ from dealscope.functions.expr import DEFAULT_AS_OF, ts_literal
 from dealscope.operators import merges, scoring
 from dealscope.operators.catalog import catalog_listing, ingest_summary, orphan_games
 from dealscope.operators.prices import primary_store_prices
-from dealscope.plans.store import TableStore
+from dealscope.plans.store import TableStore, staged
 from dealscope.sources import payloads as parse
-from dealscope.sources.tables import Tables
 
 AsOf = str | _dt.datetime
 
@@ -43,7 +42,7 @@ def upsert_games(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                  store_root: str | None = None) -> DataFrame:
     """Merge every parsed appid lookup into the catalog; write and return the next state."""
     store = _store(spark, base, store_root)
-    updates = parse.parse_catalog_lookups(Tables(spark, base).landed_responses)
+    updates = parse.parse_catalog_lookups(store.read("landed_responses"))
     nxt = merges.upsert_games(store.read("game_catalog"), updates, as_of)
     return store.write_snapshot("game_catalog", nxt)
 
@@ -51,15 +50,15 @@ def upsert_games(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
 def append_price_rows(store: TableStore, batch: DataFrame, order: list[str]) -> DataFrame:
     """Append the batch rows with unseen keys (first arrival wins) to the stored price
     history with ids above the current maximum; returns the appended rows read back."""
-    history = store.read("price_history")
-    new = merges.first_new_prices(history, batch, order)
-    return store.append("price_history", merges.with_new_ids(new, history, order))
+    first = staged(merges.first_prices(batch, order))
+    new = merges.unseen_prices(store.read("price_history", near=first), first, order)
+    return store.append("price_history", merges.with_new_ids(new, store.highest_id("price_history"), order))
 
 
 def append_prices(spark: SparkSession, base: str, store_root: str | None = None) -> DataFrame:
     """Append every parsed price payload row with a new key; returns the rows added."""
     store = _store(spark, base, store_root)
-    batch = parse.parse_price_payloads(Tables(spark, base).landed_responses)
+    batch = parse.parse_price_payloads(store.read("landed_responses"))
     added = append_price_rows(store, batch, ["response_id", "entry_pos"])
     return added.select(*merges.APPENDED_PRICE_COLUMNS)
 
@@ -73,7 +72,7 @@ def upsert_players(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                    store_root: str | None = None) -> DataFrame:
     """Merge each player's latest profile response; write and return the next state."""
     store = _store(spark, base, store_root)
-    profiles = _latest_profiles(Tables(spark, base).landed_responses)
+    profiles = _latest_profiles(store.read("landed_responses"))
     return store.write_snapshot("players", merges.upsert_players(store.read("players"), profiles, as_of))
 
 
@@ -88,7 +87,7 @@ def upsert_library(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                    store_root: str | None = None) -> DataFrame:
     """Merge every parsed owned-games row (last write wins); write and return the next state."""
     store = _store(spark, base, store_root)
-    batch = parse.parse_owned_games(Tables(spark, base).landed_responses)
+    batch = parse.parse_owned_games(store.read("landed_responses"))
     return store.write_snapshot("player_games", merges.upsert_library(store.read("player_games"), batch, as_of))
 
 
@@ -96,7 +95,7 @@ def append_wishlist(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                     store_root: str | None = None) -> DataFrame:
     """Insert parsed wishlist items not yet stored; returns the inserted rows."""
     store = _store(spark, base, store_root)
-    items = parse.parse_wishlists(Tables(spark, base).landed_responses)
+    items = parse.parse_wishlists(store.read("landed_responses"))
     new = merges.new_wishlist_rows(store.read("player_wishlist"), items, as_of)
     return store.append("player_wishlist", new)
 
@@ -151,7 +150,7 @@ def sync_games_by_appid(spark: SparkSession, base: str, appids: DataFrame | None
                         as_of: AsOf = DEFAULT_AS_OF, store_root: str | None = None) -> DataFrame:
     """Sync each requested appid (default: every appid with a lookup response)."""
     store = _store(spark, base, store_root)
-    responses = Tables(spark, base).landed_responses
+    responses = store.read("landed_responses")
     if appids is None:
         appids = parse.feed(responses, "lookup", ok_only=False).select(_lookup_key().alias("appid"))
     return _sync_appids(store, responses, appids, as_of)
@@ -161,7 +160,7 @@ def sync_top_games(spark: SparkSession, base: str, target: int = 100, as_of: AsO
                    store_root: str | None = None) -> DataFrame:
     """Discover popular appids, sync each, and report the run in one row."""
     store = _store(spark, base, store_root)
-    responses = Tables(spark, base).landed_responses
+    responses = store.read("landed_responses")
     ranked = parse.merge_ranked_lists(responses, target)
     per = _sync_appids(store, responses, ranked.select("appid"), as_of)
     return ingest_summary(per.join(ranked.select("appid", "rank"), "appid", "inner"))
@@ -172,7 +171,7 @@ def sync_games_by_id(spark: SparkSession, base: str, ids: DataFrame | None = Non
     """Add placeholders for unknown provider ids, apply landed info titles and append
     their parsed prices without appid; report per id."""
     store = _store(spark, base, store_root)
-    responses = Tables(spark, base).landed_responses
+    responses = store.read("landed_responses")
     if ids is None:
         ids = parse.feed(responses, "price_history", ok_only=False).select(F.col("request_key").alias("game_id"))
     wanted = ids.select("game_id").filter(F.col("game_id").isNotNull()).distinct()
@@ -224,7 +223,7 @@ def sync_player_library(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS
     """Merge each player's latest owned-games response into the library and score the
     tracked owned games with enough history."""
     store = _store(spark, base, store_root)
-    responses = Tables(spark, base).landed_responses
+    responses = store.read("landed_responses")
     latest = parse.latest_per(parse.feed(responses, "owned_games", ok_only=False))
     batch = parse.parse_owned_games(latest)
     library = store.write_snapshot("player_games", merges.upsert_library(store.read("player_games"), batch, as_of))
@@ -248,7 +247,7 @@ def sync_player_wishlist(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_A
     """Report and insert each player's latest wishlist, sync every wished appid and
     force-rescore the games that gained price rows."""
     store = _store(spark, base, store_root)
-    responses = Tables(spark, base).landed_responses
+    responses = store.read("landed_responses")
     latest = parse.latest_per(parse.feed(responses, "wishlist", ok_only=False))
     items = parse.parse_wishlists(latest)
     stored = store.read("player_wishlist")
@@ -269,7 +268,7 @@ def repair_orphan_games(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS
     """Repair games with a placeholder title or no appid from history appids, lookups and
     info responses; report each attempt."""
     store = _store(spark, base, store_root)
-    responses = Tables(spark, base).landed_responses
+    responses = store.read("landed_responses")
     games = store.read("game_catalog")
     cands = orphan_games(games, store.read("price_history")).select(
         "game_id", F.coalesce(F.col("appid"), F.col("recovered_appid")).alias("appid"))

@@ -19,15 +19,14 @@ def compact_price_history(spark: SparkSession, base: str, store_root: str | None
 
     Of rows with equal game, time and shop, the one that arrived first stays as it is. The
     snapshot replaces all appended folders for later reads, while running reads keep theirs.
-    It is sorted by time, so that a read of some months skips most files.
+    It is split by month, so that appends read only the months of their own rows.
     """
     store = TableStore(spark, base, store_root)
     history = store.read("price_history")
     names = TABLES["price_history"].names
     first = history.groupBy("game_id", "ts", shop_order("shop_id").alias("shop")).agg(
         F.min(F.struct("id", *[n for n in names if n != "id"])).alias("row"), F.count(F.lit(1)).alias("copies"))
-    kept = first.select("row.*").repartitionByRange("ts", "game_id").sortWithinPartitions("ts", "game_id")
-    after = store.write_snapshot("price_history", kept)
+    after = store.write_snapshot("price_history", first.select("row.*"))
     counts = history.select(F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
         after.select(F.lit(0).alias("before"), F.lit(1).alias("after")))
     return counts.agg(F.count(F.when(F.col("before") == 1, 1)).alias("rows_before"),

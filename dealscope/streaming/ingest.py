@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dealscope.functions.expr import DEFAULT_AS_OF
 from dealscope.operators import merges
 from dealscope.operators.merges import APPENDED_PRICE_COLUMNS
-from dealscope.plans.store import TableStore
+from dealscope.plans.store import TableStore, staged
 from dealscope.plans.sync import _store_scores
 from dealscope.sources import payloads as parse
 from dealscope.sources.schemas import LANDED_RESPONSES, PRICE_HISTORY
@@ -40,11 +40,12 @@ def run_price_ingest(spark: SparkSession, source: str, store: TableStore, checkp
     stream = reader.parquet(source).filter(F.col("feed") == "price_history")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        stored, streamed = store.streamed_arrivals("price_history")
-        new = merges.first_new_prices(stored, parse.parse_price_payloads(batch))
+        first = staged(merges.first_prices(parse.parse_price_payloads(batch)))
+        stored, streamed = store.streamed_arrivals("price_history", near=first)
+        new = merges.unseen_prices(stored, first)
         if streamed is not None:
             new = merges.earlier_than_streamed(new, streamed)
-        numbered = merges.with_new_ids(new, store.read("price_history"), merges.ARRIVAL)
+        numbered = merges.with_new_ids(new, store.highest_id("price_history"), merges.ARRIVAL)
         store.append_streamed("price_history", numbered, merges.ARRIVAL)
 
     query = (stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)

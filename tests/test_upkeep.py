@@ -30,6 +30,25 @@ def test_compaction_keeps_first_arrivals_and_appends_the_same(spark, sf0001):
     assert sorted(map(str, sync.append_prices(spark, sf0001, root).collect())) == sorted(map(str, plain.collect()))
 
 
+def test_appends_read_only_the_months_of_their_rows(spark, sf0001):
+    store = TableStore(spark, sf0001, tempfile.mkdtemp(prefix="store-"))
+    history = store.write_snapshot("price_history", store.read("price_history"))
+    old = history.orderBy("ts").limit(1)
+    near = store.read("price_history", near=old)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "GreaterThanOrEqual(ts" in plan
+    row = old.first()
+    assert row in near.collect() and near.select(F.trunc("ts", "month")).distinct().count() == 1
+    # A made-up backfill: a stored key, and the same day at a shop without a row there.
+    batch = old.unionByName(old.withColumn("shop_id", F.lit(987))).withColumn("response_id", F.lit(1)).withColumn(
+        "entry_pos", F.lit(1))
+    for new_rows in (1, 0):
+        added = sync.append_price_rows(store, batch, ["response_id", "entry_pos"]).collect()
+        assert [(r.game_id, r.ts, r.shop_id) for r in added] == [(row.game_id, row.ts, 987)] * new_rows
+    assert store.read("price_history").count() == history.count() + 1
+    assert store.highest_id("price_history") == history.agg(F.max("id")).first()[0] + 1
+
+
 def test_audit_accounts_for_every_response(spark, sf001):
     quarantine = tempfile.mkdtemp(prefix="audit-") + "/unusable"
     rows = upkeep.audit_landed_responses(spark, sf001, quarantine).collect()
