@@ -148,3 +148,9 @@ def is_other_store(primary_id: int = PRIMARY_SHOP_ID, name: str = PRIMARY_SHOP_N
 def purge_other_stores(history: DataFrame) -> DataFrame:
     """The history without rows of other stores; rows with a NULL shop field survive."""
     return history.filter(~is_other_store())
+
+
+def lacks_price() -> F.Column:
+    """A price of 0 that stands for a missing one: the game is neither free nor fully discounted."""
+    return F.coalesce((F.col("price_usd") == 0) & (F.col("regular_usd") > 0)
+                      & (F.coalesce("cut_pct", F.lit(0)) < 100), F.lit(False))

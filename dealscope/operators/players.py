@@ -9,11 +9,13 @@ per input partition.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.genres import taxonomy, with_genres, with_primary_genre
-from dealscope.functions.expr import round_even, round_half_up
+from dealscope.functions.expr import DEFAULT_AS_OF, round_even, round_half_up, shop_order, ts_literal
 from dealscope.functions.series import ordered_positions
 from dealscope.operators.prices import latest_price
 
@@ -241,3 +243,57 @@ def player_insights(players: DataFrame, library: DataFrame, games: DataFrame, pr
         F.coalesce(F.col("saved"), F.lit(0.0)).alias("saved"),
         F.coalesce(F.col("games_on_sale"), F.lit(0)).cast("bigint").alias("games_on_sale"),
         "top_genre", "top_genre_pct", "top_game")
+
+
+def sync_backlog(library: DataFrame, wishlist: DataFrame, games: DataFrame, prices: DataFrame,
+                 as_of: str | _dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Apps that players own or wish for whose prices are missing or older than ``days``.
+
+    ``status`` is untracked (no catalog game), no_prices or stale; ``players`` counts each
+    player once for an app."""
+    waiting = (library.select("steam_id", "appid").unionByName(wishlist.select("steam_id", "appid"))
+               .distinct().groupBy("appid").agg(F.count(F.lit(1)).alias("players")))
+    newest = prices.groupBy("game_id").agg(F.max("ts").alias("ts"))
+    tracked = (_catalog_by_appid(games).join(newest, "game_id", "left").groupBy("appid").agg(
+        F.max("ts").alias("last_seen"), F.lit(True).alias("tracked")))
+    limit = ts_literal(as_of) - F.make_dt_interval(days=F.lit(days))
+    status = (F.when(F.col("tracked").isNull(), "untracked").when(F.col("last_seen").isNull(), "no_prices")
+              .when(F.col("last_seen") < limit, "stale"))
+    return waiting.join(tracked, "appid", "left").select(
+        "appid", status.alias("status"), "players", "last_seen").filter(F.col("status").isNotNull())
+
+
+def wishlist_waiting_gain(wishlist: DataFrame, games: DataFrame, prices: DataFrame) -> DataFrame:
+    """What waiting has brought for each wished game: its price when it was wished for, the
+    lowest since then and the price now. Prices of 0 are left out: free or missing.
+
+    A wish is placed among the price rows of its own day. What came before and after that day
+    is known from one row for each game and day, so no task sorts a game's whole history."""
+    wishes = wishlist.filter(F.col("added_at").isNotNull()).join(_catalog_by_appid(games), "appid")
+    points = wishes.select("game_id", F.col("added_at").alias("ts")).distinct()
+    events = (prices.filter(F.col("price_usd") > 0).select(
+        "game_id", "ts", F.lit(False).alias("wish"),
+        F.struct("ts", shop_order("shop_id").alias("shop"), "id", "price_usd").alias("last"),
+        F.struct("price_usd", "ts").alias("low"))
+        .unionByName(points.withColumn("wish", F.lit(True)), allowMissingColumns=True)
+        .withColumn("day", F.to_date("ts")))
+
+    game, so_far = Window.partitionBy("game_id"), (Window.unboundedPreceding, Window.currentRow)
+    other_days = (Window.unboundedPreceding, -1)
+    days = events.groupBy("game_id", "day").agg(
+        F.max("last").alias("last"), F.min("low").alias("low"), F.max("wish").alias("wished")).select(
+        "game_id", "day", "wished", F.max("last").over(game).alias("now"),
+        F.max("last").over(game.orderBy("day").rowsBetween(*other_days)).alias("before"),
+        F.min("low").over(game.orderBy(F.desc("day")).rowsBetween(*other_days)).alias("after"))
+    # At the same time, a price counts as known when the wish was made.
+    day = Window.partitionBy("game_id", "day")
+    placed = events.join(days.filter("wished"), ["game_id", "day"]).select(
+        "game_id", F.col("ts").alias("added_at"), "wish", "now",
+        F.greatest("before", F.max("last").over(day.orderBy("ts", "wish").rowsBetween(*so_far))).alias("then"),
+        F.least("after", F.min("low").over(
+            day.orderBy(F.desc("ts"), F.desc("wish")).rowsBetween(*so_far))).alias("since")).filter("wish")
+    return wishes.join(placed, ["game_id", "added_at"]).select(
+        "steam_id", "appid", "game_id", "added_at", F.col("then.price_usd").alias("price_then"),
+        F.col("now.price_usd").alias("price_now"), F.col("since.price_usd").alias("lowest_since"),
+        F.col("since.ts").alias("lowest_ts"),
+        (F.col("then.price_usd") - F.col("since.price_usd")).cast("double").alias("gain"))

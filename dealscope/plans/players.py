@@ -81,3 +81,14 @@ def player_insights(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ops.player_insights(t.players, t.player_games, t.game_catalog, primary_prices(spark, base),
                                t.genre_keywords)
+
+
+def sync_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """The apps to sync next: known to players, but without recent prices."""
+    t = Tables(spark, base)
+    return ops.sync_backlog(t.player_games, t.player_wishlist, t.game_catalog, primary_prices(spark, base))
+
+
+def wishlist_waiting_gain(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ops.wishlist_waiting_gain(t.player_wishlist, t.game_catalog, primary_prices(spark, base))

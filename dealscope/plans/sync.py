@@ -63,7 +63,8 @@ def append_prices(spark: SparkSession, base: str, store_root: str | None = None)
     return added.select(*merges.APPENDED_PRICE_COLUMNS)
 
 
-def _latest_profiles(responses: DataFrame) -> DataFrame:
+def latest_profiles(responses: DataFrame) -> DataFrame:
+    """Each player's profile by their latest summary response."""
     latest = parse.latest_per(parse.feed(responses, "player_summary", ok_only=False))
     return parse.parse_player_summaries(latest)
 
@@ -72,7 +73,7 @@ def upsert_players(spark: SparkSession, base: str, as_of: AsOf = DEFAULT_AS_OF,
                    store_root: str | None = None) -> DataFrame:
     """Merge each player's latest profile response; write and return the next state."""
     store = _store(spark, base, store_root)
-    profiles = _latest_profiles(store.read("landed_responses"))
+    profiles = latest_profiles(store.read("landed_responses"))
     return store.write_snapshot("players", merges.upsert_players(store.read("players"), profiles, as_of))
 
 

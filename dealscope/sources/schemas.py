@@ -97,6 +97,9 @@ GENRE_KEYWORDS = T.StructType([
     T.StructField("keyword", T.StringType(), False),
 ])
 
+# The landed responses that an intake run has merged into the other tables.
+APPLIED_RESPONSES = T.StructType([T.StructField("response_id", T.LongType(), False)])
+
 TABLES: dict[str, T.StructType] = {
     "game_catalog": GAME_CATALOG,
     "price_history": PRICE_HISTORY,
@@ -105,6 +108,7 @@ TABLES: dict[str, T.StructType] = {
     "player_games": PLAYER_GAMES,
     "player_wishlist": PLAYER_WISHLIST,
     "landed_responses": LANDED_RESPONSES,
+    "applied_responses": APPLIED_RESPONSES,
     "wishlist_checks": WISHLIST_CHECKS,
     "genre_keywords": GENRE_KEYWORDS,
 }

@@ -1,5 +1,6 @@
 """Compaction, the audit of landed responses and title links, each run twice or counted again."""
 
+import datetime as dt
 import json
 import tempfile
 
@@ -91,3 +92,71 @@ def test_linking_again_links_nothing(spark, sf001):
     assert after == {i: r if i not in linked else type(r)(**(r.asDict() | {"appid": linked[i]}))
                      for i, r in before.items()}
     assert upkeep.link_games_by_title(spark, sf001, root).filter("status = 'linked'").count() == 0
+
+
+def _tables(store, names):
+    return {n: sorted(map(str, store.read(n).collect())) for n in names}
+
+
+def test_intake_merges_each_response_once(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="store-")
+    names = ["game_catalog", "players", "player_games", "price_history", "player_wishlist"]
+    store = TableStore(spark, sf0001, root)
+    before = {n: store.read(n).collect() for n in names}
+    # As after a run that stopped midway: one table is written, and nothing is recorded.
+    sync.upsert_library(spark, sf0001, store_root=root)
+    upkeep.load_new_responses(spark, sf0001, store_root=root)
+    whole = tempfile.mkdtemp(prefix="store-")
+    report = {r.table_name: r for r in upkeep.load_new_responses(spark, sf0001, store_root=whole).collect()}
+    after = _tables(TableStore(spark, sf0001, whole), names)
+    assert _tables(store, names) == after
+    for name in names:
+        r, old = report[name], set(map(str, before[name]))
+        assert (r.rows_before, r.rows_after) == (len(before[name]), len(after[name]))
+        assert r.rows_added + r.rows_changed == len(set(after[name]) - old)
+    assert report["price_history"].rows_added and report["player_games"].rows_added
+    assert sum(r.rows_changed for r in report.values()) > 0
+    again = upkeep.load_new_responses(spark, sf0001, dt.datetime(2027, 1, 1), whole).collect()
+    assert {(r.rows_added, r.rows_changed) for r in again} == {(0, 0)}
+    assert _tables(TableStore(spark, sf0001, whole), names) == after
+
+
+def test_missing_prices_are_set_aside_once(spark, sf0001):
+    root, aside = tempfile.mkdtemp(prefix="store-"), tempfile.mkdtemp(prefix="aside-")
+    store = TableStore(spark, sf0001, root)
+    # Made-up rows: price, regular price and cut; the first three lack their price.
+    rows = [(0, 20, 50), (0, 20, None), (0, 20, 50), (0, 20, 100), (0, 0, 0), (0, None, 0), (5, 20, 75)]
+    made = spark.createDataFrame([(i, "a" if i < 3 or i == 6 else "b", dt.datetime(2026, 1, 1), *r, 61)
+                                  for i, r in enumerate(rows)],
+                                 "id long, game_id string, ts timestamp_ntz, price_usd int, regular_usd int, "
+                                 "cut_pct int, shop_id int")
+    types = store.read("price_history").schema
+    made = made.select(*[(F.col(f.name) if f.name in made.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in types])
+    store.write_snapshot("price_history", made)
+    found = upkeep.repair_missing_prices(spark, sf0001, f"{aside}/first", root).collect()
+    assert [tuple(r) for r in found] == [("a", 3, 0, 5)]
+    assert sorted(r.id for r in spark.read.parquet(f"{aside}/first").collect()) == [0, 1, 2]
+    assert sorted(r.id for r in store.read("price_history").collect()) == [3, 4, 5, 6]
+    assert upkeep.repair_missing_prices(spark, sf0001, f"{aside}/second", root).isEmpty()
+
+
+def test_erased_players_do_not_come_back(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="store-")
+    store, as_of = TableStore(spark, sf0001, root), dt.datetime(2026, 7, 1)
+    players = store.read("players").collect()
+    # Half of the stored players get a login exactly at the limit, or just before it.
+    limit = as_of - dt.timedelta(days=730)
+    logins = {r.steam_id: limit - dt.timedelta(microseconds=i % 2) for i, r in enumerate(players)}
+    gone = {s for s, login in logins.items() if login < limit}
+    frame = spark.createDataFrame(list(logins.items()), "steam_id string, login timestamp_ntz")
+    store.write_snapshot("players", store.read("players").join(frame, "steam_id").withColumn("last_login", F.col("login")))
+    report = {r.table_name: r for r in upkeep.erase_inactive_players(spark, sf0001, as_of, store_root=root).collect()}
+    assert report["players"].rows_removed == len(gone) > 0
+    assert report["player_games"].rows_removed and report["landed_responses"].rows_removed
+    assert all(r.rows_after == r.rows_before - r.rows_removed for r in report.values())
+    again = upkeep.erase_inactive_players(spark, sf0001, as_of, store_root=root).collect()
+    assert {r.rows_removed for r in again} == {0}
+    upkeep.load_new_responses(spark, sf0001, store_root=root)
+    for name in ("players", "player_games", "player_wishlist", "wishlist_checks"):
+        assert not gone & {r.steam_id for r in store.read(name).select("steam_id").collect()}
