@@ -65,6 +65,12 @@ def _pieces(rows: pa.RecordBatch, wanted: PieceFilter | None = None) -> tuple:
     return coded.dictionary.cast(pa.string()), piece, row
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different ones of these numbers from 0 on, sorted: far faster than with a hash table."""
+    numbers = np.sort(numbers)
+    return numbers[np.flatnonzero(np.diff(numbers, prepend=-1))]
+
+
 def _groups(rows: pa.RecordBatch, *columns: str) -> tuple[np.ndarray, np.ndarray]:
     """A group number for each row by these columns, and one row of each group."""
     number = np.zeros(len(rows), np.int64)
@@ -105,7 +111,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for rows in slices(batches, limit=SLICE_BYTES):
         pieces, piece, row = _pieces(rows)
         group, first = _groups(rows, "lang")
-        piece, row = np.divmod(np.unique(piece * max(len(rows), 1) + row), max(len(rows), 1))
+        piece, row = np.divmod(_distinct(piece * max(len(rows), 1) + row), max(len(rows), 1))
         found, documents = np.unique(group[row] * max(len(pieces), 1) + piece, return_counts=True)
         lang, piece = np.divmod(found, max(len(pieces), 1))
         yield pa.record_batch({"lang": rows["lang"].take(pa.array(first[lang])),
@@ -117,7 +123,7 @@ def _list_documents(batches: Iterator[pa.RecordBatch], wanted: PieceFilter) -> I
     first = TaskContext.get().partitionId() << 32
     for part, rows in zip(count(first), slices(batches, limit=SLICE_BYTES)):
         pieces, piece, row = _pieces(rows, wanted)
-        piece, row = np.divmod(np.unique(piece * max(len(rows), 1) + row), max(len(rows), 1))
+        piece, row = np.divmod(_distinct(piece * max(len(rows), 1) + row), max(len(rows), 1))
         yield pa.record_batch({"lang": rows["lang"].take(pa.array(row)),
                                "piece": pieces.take(pa.array(piece)),
                                "part": np.full(len(row), part), "row": row})
