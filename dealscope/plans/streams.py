@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dealscope.functions.expr import DEFAULT_AS_OF
 from dealscope.plans.store import TableStore
 from dealscope.session import work_dir
-from dealscope.sources.tables import stream_path
-from dealscope.streaming import alerts, ingest
+from dealscope.sources.tables import Tables, stream_path
+from dealscope.streaming import alerts, ingest, lows
 
 
 def _run_dir(spark: SparkSession, kind: str) -> str:
@@ -45,3 +45,11 @@ def stream_alert_cooldown(spark: SparkSession, base: str, log: str | None = None
     return alerts.run_alert_cooldown(spark, stream_path(base, "wishlist_checks"),
                                      log or _run_dir(spark, "alerts"),
                                      checkpoint or _run_dir(spark, "checkpoints"))
+
+
+def stream_new_lows(spark: SparkSession, base: str, root: str | None = None,
+                    checkpoint: str | None = None) -> DataFrame:
+    """Stream the price history; returns a notice for each new low and player who wishes for the game."""
+    t = Tables(spark, base)
+    return lows.run_new_lows(spark, stream_path(base, "price_history"), t.game_catalog, t.player_wishlist,
+                             root or _run_dir(spark, "new-lows"), checkpoint or _run_dir(spark, "checkpoints"))

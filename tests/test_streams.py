@@ -7,11 +7,13 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dealscope.operators import reference_sql
 from dealscope.plans import sync
 from dealscope.plans.store import TableStore
 from dealscope.sources.schemas import WISHLIST_CHECKS
 from dealscope.sources.tables import Tables
-from dealscope.streaming import alerts, ingest
+from dealscope.streaming import alerts, ingest, lows
+from tests.compare import assert_same_rows
 
 
 def _split_into_files(df, folder, parts, order):
@@ -155,3 +157,28 @@ def test_ingest_does_not_depend_on_the_order_of_delivery(spark, sf0001):
     batch = sync.append_prices(spark, sf0001, os.path.join(work, "batch"))
     assert got == sorted((tuple(r) for r in batch.collect()), key=_key) and got
     assert store.read("price_history").groupBy("id").count().filter("count > 1").isEmpty()
+
+
+def test_new_lows_are_told_once_whatever_the_batches(spark, sf0001, monkeypatch):
+    work = tempfile.mkdtemp(prefix="lows-")
+    t = Tables(spark, sf0001)
+    # A few rows to a block, so that most games have several.
+    monkeypatch.setattr(lows, "BLOCK_BITS", 5)
+    _split_into_files(t.price_history, f"{work}/staged", 4, "id")
+    os.makedirs(f"{work}/in")
+    for parts in ((1, 2), (3, 4)):
+        for i in parts:
+            os.rename(f"{work}/staged/part-{i:03d}", f"{work}/in/part-{i:03d}")
+            os.utime(next(e.path for e in os.scandir(f"{work}/in/part-{i:03d}") if e.name.endswith(".parquet")), (i, i))
+        found = lows.run_new_lows(spark, f"{work}/in/*", t.game_catalog, t.player_wishlist, f"{work}/out",
+                                  f"{work}/checkpoint", max_files=1)
+    rows = found.collect()
+    assert_same_rows(found, sf0001, reference_sql("stream_new_lows"))
+    # As after a failure between a batch and its commit: the last batch runs once more.
+    last = max(int(n) for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit())
+    assert last == 3 and rows
+    for name in (f"{last}", f".{last}.crc"):
+        os.rename(f"{work}/checkpoint/commits/{name}", f"{work}/uncommitted-{name}")
+    again = lows.run_new_lows(spark, f"{work}/in/*", t.game_catalog, t.player_wishlist, f"{work}/out",
+                              f"{work}/checkpoint", max_files=1)
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows))
