@@ -3,11 +3,10 @@
 Candidates are the best-scored BUY games a player neither owns nor wishes for. Pairing
 every player with every BUY game would be quadratic, and cutting the global list to
 its top ``pool`` before removing known apps would be wrong. Instead, with ``e`` the
-number of global-list rows whose appid the player already knows, the player's answer
-lies within global rank ``pool + e``: each player is joined to exactly that prefix of
-the ranked list (an equi-join on rank), known apps are removed by an anti join, and
-the first ``pool`` remain. The work is ``players x pool`` plus the size of the known
-apps that are on the list, linear in the input.
+number of known games that fewer than ``pool`` unknown ones precede on the global list, the
+player's answer is global rank 1 to ``pool + e`` without those: exactly ``pool`` ranks, which
+are joined to the ranked list. The work is ``players x pool`` plus the size of the known
+apps that are on the list, linear in the input, and no player's candidates are sorted.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ AFFINITY_CAP = 2.0
 SCORE_WEIGHT, AFFINITY_WEIGHT, PRICE_WEIGHT = 0.6, 4.5, 10.0
 MIN_PRICE_FIT = 0.3
 THRESHOLD_FACTOR = 1.5
+PLAYERS_PER_TASK = 1000     # each has up to ``pool`` candidates, far more than its stored row
 
 
 def ranked_buy_list(preds: DataFrame, games: DataFrame) -> DataFrame:
@@ -46,21 +46,22 @@ def recommendation_candidates(players: DataFrame, known: DataFrame, preds: DataF
     """Per player, the first ``pool`` games of the ranked BUY list whose appid the player
     does not know, with price context (0 when absent)."""
     ranked = ranked_buy_list(preds, games)
-    known_apps = known.select("steam_id", "appid").distinct()
-    listed = ranked.select("appid", "grank")
-    excluded = (known_apps.join(listed, "appid", "inner").groupBy("steam_id")
-                .agg(F.count(F.lit(1)).alias("e")))
-    reach = (players.select("steam_id").distinct().join(excluded, "steam_id", "left")
-             .select("steam_id", (F.lit(pool) + F.coalesce(F.col("e"), F.lit(0))).alias("reach")))
-    slots = reach.select("steam_id", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                          F.col("reach").cast("bigint"))).alias("grank"))
-    # Low ranks are in every player's slots; adaptive execution splits them when they are shuffled.
-    paired = slots.join(ranked, "grank", "inner").join(known_apps, ["steam_id", "appid"], "left_anti")
-    w = Window.partitionBy("steam_id").orderBy("grank")
-    top = paired.withColumn("cand_rank", F.row_number().over(w)).filter(F.col("cand_rank") <= pool)
+    # A known game matters only if fewer than ``pool`` unknown ones stand before it.
+    place = F.dense_rank().over(Window.partitionBy("steam_id").orderBy("grank"))
+    passed = (known.join(ranked.select("appid", "grank"), "appid").select("steam_id", "grank", place.alias("nth"))
+              .filter(F.col("grank") - F.col("nth") < pool).groupBy("steam_id")
+              .agg(F.collect_set("grank").alias("passed")))
+    passed = players.select("steam_id").distinct().join(passed, "steam_id", "left").select(
+        "steam_id", F.coalesce("passed", F.array().cast("array<bigint>")).alias("passed")).checkpoint()
+    found, most = passed.agg(F.count(F.lit(1)), F.max(F.size("passed"))).first()
+    tasks = max(int(passed.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(found // PLAYERS_PER_TASK))
+    ranks = F.sequence(F.lit(1).cast("bigint"), (F.size("passed") + pool).cast("bigint"))
+    slots = passed.repartition(tasks, "steam_id").select("steam_id", F.posexplode(F.array_except(ranks, "passed")).alias("pos", "grank"))
     context = latest_price(prices, mean_and_low()).select(
         "game_id", F.col("price_usd").alias("cur"), F.col("cut_pct").alias("cut"), "min_price", "avg_price")
-    out = top.join(context, "game_id", "left")
+    # All players need the same short head of the list, so it goes to the players' tasks.
+    head = ranked.filter(F.col("grank") <= pool + (most or 0)).join(context, "game_id", "left")
+    out = slots.join(F.broadcast(head), "grank").withColumn("cand_rank", F.col("pos") + 1)
     return out.select(
         "steam_id", F.col("cand_rank").cast("int").alias("cand_rank"), "game_id", "title", "appid",
         F.col("score").cast("double").alias("ml_score"), "reason",

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealscope.operators import catalog, merges, players, prices, recommend, scoring
 from dealscope.sources.schemas import GAME_CATALOG, GENRE_KEYWORDS, PRICE_HISTORY
@@ -178,3 +179,20 @@ def test_top_signals_order_and_defaults(spark):
     top = catalog.top_signals(scores, games, _prices(spark, [("b", "2024-01-01", 5, 50, 61, "Steam")]))
     assert [(r.rank, r.id, float(r.current_price), r.discount_pct) for r in top.collect()] == [
         (1, "b", 5.0, 50), (2, "a", 0.0, 0)]
+
+
+def test_candidates_skip_known_games_in_tasks_of_few_players(spark, monkeypatch):
+    # Made-up players: one knows most of the list's head, one knows games far down, one nothing.
+    monkeypatch.setattr(recommend, "PLAYERS_PER_TASK", 0.125)
+    games = spark.createDataFrame([(f"g{i:02}", f"Game {i}", i // 2) for i in range(20)], "id string, title string, appid int")
+    preds = spark.createDataFrame([(f"g{i:02}", "BUY", "r") for i in range(20)], "game_id string, signal string, reason string")
+    preds = preds.withColumn("score", F.lit(70).cast("decimal(5,2)"))
+    known = {"a": [0, 1, 1, 3, 9], "b": [8, 9], "c": []}
+    players = spark.createDataFrame([(p,) for p in known], "steam_id string")
+    owned = spark.createDataFrame([(p, a) for p, apps in known.items() for a in apps], "steam_id string, appid int")
+    prices = spark.createDataFrame([], PRICE_HISTORY)
+    found = recommend.recommendation_candidates(players, owned, preds, games, prices, pool=5)
+    expected = {(p, n + 1, f"g{i:02}") for p, apps in known.items()
+                for n, i in enumerate([i for i in range(20) if i // 2 not in apps][:5])}
+    assert {tuple(r) for r in found.select("steam_id", "cand_rank", "game_id").collect()} == expected
+    assert found.rdd.getNumPartitions() == 24
