@@ -27,6 +27,16 @@ from dealscope.functions.expr import shop_order
 from dealscope.session import work_dir
 
 
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` for a step that sorts rows. The number of tasks grows with
+    ``rows``, so the memory of one task does not grow with the table."""
+    tasks = max(rows // ROWS_PER_TASK, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
+
+
 def series_order() -> list[Column]:
     """Series order of price rows: time, then shop id (NULL as -1), then arrival id."""
     return [F.col("ts").asc(), shop_order("shop_id").asc(), F.col("id").asc()]

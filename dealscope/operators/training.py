@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions.expr import DEFAULT_AS_OF, round_even, ts_literal, whole_days
-from dealscope.functions.series import series_order
+from dealscope.functions.series import dealt_by, series_order
 from dealscope.operators.scoring import (DAYS_CAP, FEATURES, FRESH_LOW_DAYS, reason_of,
                                          rule_scores, series_endpoints, signal_of)
 
@@ -34,7 +34,7 @@ MIN_SAMPLES = 20
 TAIL = PREFIX_STRIDE * (PREFIX_STEPS - 1) + 1   # rows not shared by all prefixes
 
 
-def _parts(prices: DataFrame) -> DataFrame:
+def _parts(prices: DataFrame, size: int) -> DataFrame:
     """Each game and day in parts: its last ``TAIL`` rows one by one, and all before them.
 
     Per part: ``rows``, ``sales``, ``last_sale``, the count ``m`` of prices above 0, their sum
@@ -44,29 +44,32 @@ def _parts(prices: DataFrame) -> DataFrame:
     in_day = day.orderBy(*series_order())
     positive = F.col("price_usd") > 0
     later = F.count(F.lit(1)).over(day) - F.row_number().over(in_day)
-    rows = prices.select(
+    rows = dealt_by(prices.select(
         "game_id", F.to_date("ts").alias("day"), "id", "ts", "shop_id", "price_usd",
         F.coalesce(F.col("cut_pct"), F.lit(0)).alias("cut"),
-        F.when(positive, (F.col("price_usd") * 100).cast("decimal(12,0)")).alias("cents"),
-    ).select("*", F.least(later, F.lit(TAIL)).alias("part"),
+        F.when(positive, (F.col("price_usd") * 100).cast("bigint")).alias("cents"),
+    ), size, "game_id", "day").select("*", F.least(later, F.lit(TAIL)).alias("part"),
              F.count("cents").over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("i"))
-    index = F.when(F.col("part") == TAIL, F.col("i")).otherwise(F.lit(0)).cast("decimal(20,0)")
+    # The rows that stand alone, and the first of the others, have index 0 and add nothing.
+    weighted = F.when((F.col("part") == TAIL) & (F.col("i") > 0),
+                      F.col("i").cast("decimal(20,0)") * F.col("cents").cast("decimal(12,0)"))
     return rows.groupBy("game_id", "day", "part").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("cut") > 0, F.lit(1))).alias("sales"),
         F.max(F.when(F.col("cut") > 0, F.col("ts"))).alias("last_sale"),
         F.count("cents").alias("m"),
         F.coalesce(F.sum("cents"), F.lit(0)).cast("decimal(38,0)").alias("sp"),
-        F.coalesce(F.sum(index * F.col("cents")), F.lit(0)).cast("decimal(38,0)").alias("sip"),
+        F.coalesce(F.sum(weighted), F.lit(0)).cast("decimal(38,0)").alias("sip"),
         F.max("cut").alias("cut"), F.max("price_usd").alias("price_usd"))
 
 
-def prefix_aggregates(prices: DataFrame) -> DataFrame:
+def prefix_aggregates(prices: DataFrame, size: int) -> DataFrame:
     """Per (game_id, prefix_len): rows, sale rows, last sale time, positive-price count and
-    exact sums for the slope, plus the prefix's last cut and price."""
+    exact sums for the slope, plus the prefix's last cut and price. ``size`` is about the
+    number of prices; it sets only the number of tasks."""
     game = Window.partitionBy("game_id")
     so_far = game.orderBy("day", F.col("part").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = _parts(prices).select(
+    placed = dealt_by(_parts(prices, size), size, "game_id").select(
         "*", (F.sum("m").over(so_far) - F.col("m")).cast("decimal(20,0)").alias("m_before"),
         (F.sum("rows").over(game) - F.sum("rows").over(so_far)).alias("after"))
     # A row with ``after`` later ones is in the prefixes that leave out no more than those.
@@ -101,7 +104,7 @@ def training_set(history: DataFrame, prices: DataFrame,
     history's maximum discount). ``history`` is all shops; ``prices`` the primary rows."""
     eligible = (history.groupBy("game_id").agg(F.count(F.lit(1)).alias("all_rows"))
                 .filter(F.col("all_rows") >= MIN_HISTORY_ROWS).select("game_id"))
-    prefixes = prefix_aggregates(prices)
+    prefixes = prefix_aggregates(prices, history.count())
     stats = series_endpoints(prices, with_stats=True).drop("last_price", "last_cut", "last_sale_ts")
     now = ts_literal(as_of)
     since_low = F.greatest(whole_days(now, F.col("low_ts")), F.lit(0))

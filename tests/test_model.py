@@ -1,13 +1,16 @@
 """Boosted-tree model: refusal below 20 samples, beats the mean predictor, reload round trip."""
 
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from dealscope.functions import series
 from dealscope.operators import scoring, training
 from dealscope.plans import model
 from dealscope.plans.prices import primary_prices
+from dealscope.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,19 @@ def test_split_is_repeatable(spark, sf001):
     assert 0.1 * n < len(a) < 0.3 * n
 
 
+def test_samples_are_made_in_more_tasks_when_there_are_more_prices(spark, sf001, monkeypatch, capsys):
+    samples = sorted(model.training_set(spark, sf001).collect())
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 500)
+    tasks = Tables(spark, sf001).price_history.count() // 500
+    finer = model.training_set(spark, sf001)
+    finer.explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert tasks > 8
+    assert f"hashpartitioning(game_id, day, {tasks})" in plan
+    assert f"hashpartitioning(game_id, {tasks})" in plan
+    assert sorted(finer.collect()) == samples
+
+
 def test_reload_gives_identical_scores(spark, sf001, trained):
     path, _ = trained
     features = scoring.price_features(primary_prices(spark, sf001))
