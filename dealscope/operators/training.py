@@ -168,7 +168,9 @@ def train_model(samples: DataFrame, path: str, rounds: int = 200, seed: int = 42
             [("too_few_samples", None, None, None, None)],
             "status string, n_train bigint, n_test bigint, mae double, r2 double")
         return report, None, None
-    train = flagged.filter(~F.col("__test")).drop("__test")
+    # Boosting goes over the samples about a thousand times, so each core gets an equal part.
+    cores = spark.sparkContext.defaultParallelism
+    train = flagged.filter(~F.col("__test")).drop("__test").repartition(cores, "game_id", "prefix_len")
     test = flagged.filter(F.col("__test")).drop("__test")
     model = model_pipeline(rounds, seed=seed).fit(train)
     model.write().overwrite().save(path)

@@ -79,3 +79,19 @@ def test_evaluate_matches_formulas(spark):
     row = training.evaluate_model(df).collect()[0]
     assert row.n == 3 and abs(row.mae - 2 / 3) < 1e-12
     assert abs(row.r2 - (1 - 2 / 8)) < 1e-12
+
+
+def test_boosting_gets_one_part_of_the_samples_for_each_core(spark, sf001, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    class Recorder:
+        def fit(self, samples):
+            raise Fitted(samples.rdd.getNumPartitions())
+
+    monkeypatch.setattr(training, "model_pipeline", lambda *args, **kwargs: Recorder())
+    samples = spark.range(1000).select(
+        F.col("id").cast("string").alias("game_id"), F.lit(3).alias("prefix_len")).repartition(13)
+    with pytest.raises(Fitted) as fitted:
+        training.train_model(samples, "unused")
+    assert fitted.value.args == (spark.sparkContext.defaultParallelism,)
