@@ -9,6 +9,7 @@ never sorted in one task.
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,22 +29,25 @@ CONTEXT = ["current_price", "min_price", "max_price", "avg_price"]
 MIN_ROWS = 3          # fewer primary rows than this: the game is not scored
 DAYS_CAP = 730        # cap on the two day-count features
 FRESH_LOW_DAYS = 365  # a low set less than a day ago reads as this many days
+LOW_UNIT = Decimal(10) ** 20  # a cent of this outweighs any time in microseconds
 
 
 def series_endpoints(prices: DataFrame, with_stats: bool = False) -> DataFrame:
     """Per game, in one aggregate: the latest row (series order), the latest time at the
     all-time low, and the last sale time; with ``with_stats`` also the price_stats
     columns and sale row count, computed in the same pass."""
-    micros = ntz_micros(F.col("ts"))
+    # The lowest price, then the latest time, as one number: such a minimum is kept in a hash
+    # table, while for a struct every task would sort its rows.
+    low_first = F.col("price_usd") * F.lit(LOW_UNIT) - ntz_micros(F.col("ts")).cast("decimal(19,0)")
     stats = price_aggregate_columns() if with_stats else []
     agg = prices.groupBy("game_id").agg(*stats,
         F.max(F.struct(F.col("ts"), shop_order("shop_id").alias("s"), F.col("id"),
                        F.col("price_usd"), F.coalesce(F.col("cut_pct"), F.lit(0)).alias("cut"))
               ).alias("last"),
-        F.min(F.struct(F.col("price_usd"), F.negative(micros).alias("neg_us"))).alias("low"),
+        (F.min("price_usd") * F.lit(LOW_UNIT) - F.min(low_first)).cast("bigint").alias("low_us"),
         F.max(F.when(F.col("cut_pct") > 0, F.col("ts"))).alias("last_sale_ts"))
     ends = [F.col("last.price_usd").alias("last_price"), F.col("last.cut").alias("last_cut"),
-            ntz_from_micros(F.negative(F.col("low.neg_us"))).alias("low_ts"),
+            ntz_from_micros(F.col("low_us")).alias("low_ts"),
             "last_sale_ts"]
     if with_stats:
         return agg.select(*rounded_stats(agg, with_sale_rows=True), *ends)

@@ -75,19 +75,22 @@ def prefix_aggregates(prices: DataFrame, size: int) -> DataFrame:
     # A row with ``after`` later ones is in the prefixes that leave out no more than those.
     deepest = F.least(F.floor(F.col("after") / PREFIX_STRIDE), F.lit(PREFIX_STEPS - 1)).cast("int")
 
-    def total(sip: Column) -> list[Column]:
+    def total(sip: Column, is_last: Column, cut: str, price: str) -> list[Column]:
+        # Plain columns only: for a struct of the last row, Spark would sort all parts again.
         return [*[F.sum(c).cast(t).alias(c) for c, t in (
                     ("rows", "bigint"), ("sales", "bigint"), ("m", "bigint"), ("sp", "decimal(38,0)"))],
-                F.sum(sip).cast("decimal(38,0)").alias("sip"), F.max("last_sale").alias("last_sale")]
+                F.sum(sip).cast("decimal(38,0)").alias("sip"), F.max("last_sale").alias("last_sale"),
+                F.max(F.when(is_last, F.col(cut))).alias("last_cut"),
+                F.max(F.when(is_last, F.col(price))).alias("last_price")]
 
-    by_depth = placed.groupBy("game_id", deepest.alias("depth")).agg(
-        *total(F.col("sip") + F.col("m_before") * F.col("sp")),
-        F.min(F.struct("after", "cut", "price_usd")).alias("last"))
+    by_depth = placed.withColumn("depth", deepest).groupBy("game_id", "depth").agg(*total(
+        F.col("sip") + F.col("m_before") * F.col("sp"),
+        F.col("after") == F.col("depth") * PREFIX_STRIDE, "cut", "price_usd"))
     prefixes = by_depth.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("depth")))).groupBy(
-        "game_id", "k").agg(*total(F.col("sip")), F.min("last").alias("last"))
+        "game_id", "k").agg(*total(F.col("sip"), F.col("depth") == F.col("k"), "last_cut", "last_price"))
     return prefixes.filter(F.col("rows") >= MIN_PREFIX).select(
         "game_id", F.col("rows").cast("int").alias("prefix_len"), "rows", "sales", "last_sale",
-        "m", "sp", "sip", F.col("last.cut").alias("last_cut"), F.col("last.price_usd").alias("last_price"))
+        "m", "sp", "sip", "last_cut", "last_price")
 
 
 def slope_of_sums(m: Column, sp: Column, sip: Column, min_rows: int = 5) -> Column:

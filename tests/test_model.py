@@ -49,6 +49,23 @@ def test_samples_are_made_in_more_tasks_when_there_are_more_prices(spark, sf001,
     assert sorted(finer.collect()) == samples
 
 
+def test_sums_of_samples_need_no_sorted_prices(spark, sf001, capsys):
+    model.training_set(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_low_seen_twice_counts_from_its_latest_time(spark):
+    prices = spark.sql("""
+        SELECT game_id, CAST(id AS BIGINT) AS id, CAST(ts AS TIMESTAMP_NTZ) AS ts, 61 AS shop_id,
+               CAST(price AS DECIMAL(10,2)) AS price_usd, 0 AS cut_pct
+        FROM VALUES ('a', 1, '2024-01-01 00:00:00', 4.99), ('a', 2, '2025-03-01 10:20:30.123456', 4.99),
+                    ('a', 3, '2026-01-01 00:00:00', 5.00), ('b', 4, '1969-12-31 23:59:59', 99999999.99),
+                    ('c', 5, '2025-01-01 00:00:00', 0.00) AS t(game_id, id, ts, price)""")
+    lows = {r.game_id: str(r.low_ts) for r in scoring.series_endpoints(prices).collect()}
+    assert lows == {"a": "2025-03-01 10:20:30.123456", "b": "1969-12-31 23:59:59", "c": "2025-01-01 00:00:00"}
+
+
 def test_reload_gives_identical_scores(spark, sf001, trained):
     path, _ = trained
     features = scoring.price_features(primary_prices(spark, sf001))
