@@ -43,13 +43,16 @@ def _parts(prices: DataFrame, size: int) -> DataFrame:
     day = Window.partitionBy("game_id", "day")
     in_day = day.orderBy(*series_order())
     positive = F.col("price_usd") > 0
-    later = F.count(F.lit(1)).over(day) - F.row_number().over(in_day)
     rows = dealt_by(prices.select(
         "game_id", F.to_date("ts").alias("day"), "id", "ts", "shop_id", "price_usd",
         F.coalesce(F.col("cut_pct"), F.lit(0)).alias("cut"),
         F.when(positive, (F.col("price_usd") * 100).cast("bigint")).alias("cents"),
-    ), size, "game_id", "day").select("*", F.least(later, F.lit(TAIL)).alias("part"),
-             F.count("cents").over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("i"))
+    ), size, "game_id", "day").select(
+        "*", F.row_number().over(in_day).alias("nth"),
+        F.count("cents").over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("i"))
+    # Counting the day's rows after they are in order saves sorting them a second time.
+    later = F.count(F.lit(1)).over(day) - F.col("nth")
+    rows = rows.select("*", F.least(later, F.lit(TAIL)).alias("part"))
     # The rows that stand alone, and the first of the others, have index 0 and add nothing.
     weighted = F.when((F.col("part") == TAIL) & (F.col("i") > 0),
                       F.col("i").cast("decimal(20,0)") * F.col("cents").cast("decimal(12,0)"))

@@ -55,6 +55,13 @@ def test_sums_of_samples_need_no_sorted_prices(spark, sf001, capsys):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_prices_of_a_day_are_sorted_once(spark, sf001, capsys):
+    training.prefix_aggregates(primary_prices(spark, sf001), 1).explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    # Once within each day, once for the days of each game.
+    assert len(re.findall(r"\bSort \[", plan)) == 2
+
+
 def test_low_seen_twice_counts_from_its_latest_time(spark):
     prices = spark.sql("""
         SELECT game_id, CAST(id AS BIGINT) AS id, CAST(ts AS TIMESTAMP_NTZ) AS ts, 61 AS shop_id,
