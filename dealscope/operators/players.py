@@ -4,7 +4,8 @@ Per-game price summaries are aggregated before they are joined to libraries, so
 price history is never fanned out by owners. Per-player top-k rankings use
 ``row_number() <= k``, which Spark plans as a group limit applied before the shuffle
 as well as after it, so a collector account with a huge library sends at most k rows
-per input partition.
+per input partition. Taste profiles keep most of each library, so they deal the libraries
+out to tasks of bounded size instead.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.genres import taxonomy, with_genres, with_primary_genre
 from dealscope.functions.expr import DEFAULT_AS_OF, round_even, round_half_up, shop_order, ts_literal
-from dealscope.functions.series import ordered_positions
+from dealscope.functions.series import dealt_by, ordered_positions
 from dealscope.operators.prices import latest_price
 
 LIBRARY_TAXONOMY = "library"
@@ -195,7 +196,8 @@ def genre_weights(library: DataFrame, genre_keywords: DataFrame, cap: int = 200,
                   tax: str = LIBRARY_TAXONOMY) -> DataFrame:
     """Taste profile over each player's ``cap`` most played games: minutes per genre over
     the largest genre's minutes (3 decimals), total hours and distinct lower-cased titles."""
-    top = _top_played(library, cap).select("steam_id", "appid", "game_title", "playtime_mins")
+    played = library.select("steam_id", "appid", "game_title", "playtime_mins")
+    top = _top_played(dealt_by(played, library.count(), "steam_id"), cap).drop("rank")
     tagged = with_genres(top, "game_title", taxonomy(genre_keywords, tax))
     base = top.groupBy("steam_id").agg(
         (F.sum("playtime_mins").cast("double") / 60).alias("total_hours"),
