@@ -291,8 +291,9 @@ def sale_summary(points: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(sale, F.col("cut_pct"))), F.lit(0)).cast("int").alias("best_cut"))
 
 
-def price_trend(prices: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Least-squares slope of price on row index (prices > 0, series order), 6 decimals.
+def fitted_trend(prices: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Least-squares slope of price on row index (prices > 0, series order), 6 decimals, for
+    each game with such a price.
 
     With index i = 0..n-1, sum(i) and sum(i^2) are closed forms, so only sum(p) and
     sum(i * p) are needed. sum(i * p) is assembled per (game, day): each day contributes
@@ -318,9 +319,13 @@ def price_trend(prices: DataFrame, min_rows: int = 5) -> DataFrame:
     num = n * F.col("sip").cast("double") - sum_i * F.col("sp").cast("double")
     den = n * n * (n * n - 1) / 12
     slope = F.when(F.col("n") >= min_rows, round_even(num / den / 100, 6)).otherwise(F.lit(0.0))
-    fitted = sums.select("game_id", F.col("n").cast("bigint").alias("n"), slope.alias("slope"))
+    return sums.select("game_id", F.col("n").cast("bigint").alias("n"), slope.alias("slope"))
+
+
+def price_trend(prices: DataFrame, min_rows: int = 5) -> DataFrame:
+    """The fitted trend of every game; 0 for those without a price above 0."""
     games = prices.select("game_id").distinct()
-    return (games.join(fitted, on="game_id", how="left")
+    return (games.join(fitted_trend(prices, min_rows), on="game_id", how="left")
             .select("game_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                     F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope")))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.expr import (DEFAULT_AS_OF, ntz_from_micros, ntz_micros, round_even,
                                       shop_order, ts_literal, whole_days)
-from dealscope.operators.prices import price_aggregate_columns, price_trend, rounded_stats
+from dealscope.operators.prices import fitted_trend, price_aggregate_columns, rounded_stats
 
 # The ten features in model-vector order.
 FEATURES = [
@@ -83,7 +83,7 @@ def price_features(prices: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF,
                    min_rows: int = MIN_ROWS) -> DataFrame:
     """The ten buy-timing features and four context prices per game with enough rows."""
     per_game = series_endpoints(prices, with_stats=True).filter(F.col("total_records") >= min_rows)
-    trend = price_trend(prices).select("game_id", "slope")
+    trend = fitted_trend(prices).select("game_id", "slope")
     return per_game.join(trend, "game_id", "left").select(
         "game_id", *feature_columns(ts_literal(as_of), F.col("slope")))
 

@@ -62,6 +62,12 @@ def test_prices_of_a_day_are_sorted_once(spark, sf001, capsys):
     assert len(re.findall(r"\bSort \[", plan)) == 2
 
 
+def test_features_read_the_prices_twice(spark, sf001, capsys):
+    scoring.price_features(primary_prices(spark, sf001)).explain()
+    # Once for the statistics and once for the trend.
+    assert capsys.readouterr().out.count("FileScan parquet") == 2
+
+
 def test_low_seen_twice_counts_from_its_latest_time(spark):
     prices = spark.sql("""
         SELECT game_id, CAST(id AS BIGINT) AS id, CAST(ts AS TIMESTAMP_NTZ) AS ts, 61 AS shop_id,
